@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from permitmap.functions.coords import lit, q
 
-def _c(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
-
-def flag(c: str | Column, null_as: str = "Unknown") -> Column:
+def flag_sql(c: str, null_as: str = "Unknown") -> str:
     """0 -> No, 1 -> Yes, anything else -> Unknown; NULL -> ``null_as``."""
-    c = _c(c)
+    c = q(c)
     return (
-        F.when(c.isNull(), F.lit(null_as))
-        .when(c == F.lit(0), F.lit("No"))
-        .when(c == F.lit(1), F.lit("Yes"))
-        .otherwise(F.lit("Unknown"))
+        f"CASE WHEN {c} IS NULL THEN '{null_as}' WHEN {c} = 0 THEN 'No' "
+        f"WHEN {c} = 1 THEN 'Yes' ELSE 'Unknown' END"
     )
 
 
+def flag(c: str, null_as: str = "Unknown") -> Column:
+    return F.expr(flag_sql(c, null_as))
+
+
 # Location-method labels (compared upper-cased) and the class each maps to.
 LOCATION_METHOD_CLASSES: dict[str, tuple[str, ...]] = {
     "GPS": ("GPS1", "GPS2", "GPS3", "GPS3S", "GPS4"),
@@ -29,14 +29,19 @@ LOCATION_METHOD_CLASSES: dict[str, tuple[str, ...]] = {
 }
 
 
-def location_method(label: str | Column) -> Column:
+def _in_list(values) -> str:
+    return ", ".join(lit(v) if isinstance(v, str) else str(v) for v in values)
+
+
+def location_method_sql(label: str) -> str:
     """Collapse a station's location-method label, ignoring case; unknown -> NULL."""
-    u = F.upper(_c(label))
-    expr = None
-    for out, labels in LOCATION_METHOD_CLASSES.items():
-        cond = u.isin(*labels)
-        expr = F.when(cond, F.lit(out)) if expr is None else expr.when(cond, F.lit(out))
-    return expr
+    u = f"upper({q(label)})"
+    whens = " ".join(f"WHEN {u} IN ({_in_list(v)}) THEN {lit(k)}" for k, v in LOCATION_METHOD_CLASSES.items())
+    return f"CASE {whens} END"
+
+
+def location_method(label: str) -> Column:
+    return F.expr(location_method_sql(label))
 
 
 # Numeric location codes of the well inventory and the class each maps to.
@@ -47,21 +52,27 @@ LOCATION_CODE_CLASSES: dict[str, tuple[int, ...]] = {
 }
 
 
-def location_code(code: str | Column) -> Column:
+def location_code_sql(code: str) -> str:
     """Collapse the inventory's numeric location code; other values -> NULL."""
-    c = _c(code)
-    expr = None
-    for out, codes in LOCATION_CODE_CLASSES.items():
-        cond = c.isin(*codes)
-        expr = F.when(cond, F.lit(out)) if expr is None else expr.when(cond, F.lit(out))
-    return expr
+    c = q(code)
+    whens = " ".join(f"WHEN {c} IN ({_in_list(v)}) THEN {lit(k)}" for k, v in LOCATION_CODE_CLASSES.items())
+    return f"CASE {whens} END"
+
+
+def location_code(code: str) -> Column:
+    return F.expr(location_code_sql(code))
 
 
 PERMIT_PART_NAMES = ("permit_type", "county_fips", "official_permit_number", "sequence_number")
 PERMIT_PART_WIDTH = 8
 
 
-def permit_number_parts(app_no: str | Column, check_width: bool = True) -> dict[str, Column]:
+def permit_number_parts(app_no: str, check_width: bool = True) -> dict[str, Column]:
+    """Column form of :func:`permit_number_parts_sql`."""
+    return {k: F.expr(v) for k, v in permit_number_parts_sql(app_no, check_width).items()}
+
+
+def permit_number_parts_sql(app_no: str, check_width: bool = True) -> dict[str, str]:
     """The four parts of a hyphenated permit number ``TYPE-CCC-NNNNN-S``.
 
     Parts 1-3 are the text before the first, second and third hyphen, NULL when
@@ -69,25 +80,20 @@ def permit_number_parts(app_no: str | Column, check_width: bool = True) -> dict[
     or the whole string when there are fewer than three. Empty parts are NULL.
     With ``check_width`` a part longer than 8 characters fails the job.
     """
-    s = _c(app_no)
-    parts = F.split(s, "-", 4)
-    n = F.size(parts)
+    s = q(app_no)
+    parts = f"split({s}, '-', 4)"
+    n = f"size({parts})"
     raw = [
-        F.when(n >= 2, parts.getItem(0)),
-        F.when(n >= 3, parts.getItem(1)),
-        F.when(n >= 4, parts.getItem(2)),
-        F.when(n >= 4, parts.getItem(3)).otherwise(s),
+        f"CASE WHEN {n} >= 2 THEN {parts}[0] END",
+        f"CASE WHEN {n} >= 3 THEN {parts}[1] END",
+        f"CASE WHEN {n} >= 4 THEN {parts}[2] END",
+        f"CASE WHEN {n} >= 4 THEN {parts}[3] ELSE {s} END",
     ]
-    out: dict[str, Column] = {}
+    out: dict[str, str] = {}
     for name, p in zip(PERMIT_PART_NAMES, raw):
-        p = F.nullif(p, F.lit(""))
+        p = f"nullif({p}, '')"
         if check_width:
-            p = F.when(
-                F.length(p) > F.lit(PERMIT_PART_WIDTH),
-                F.raise_error(F.concat(
-                    F.lit(f"permit number part {name} longer than {PERMIT_PART_WIDTH} characters: "),
-                    s,
-                )).cast("string"),
-            ).otherwise(p)
+            msg = f"'permit number part {name} longer than {PERMIT_PART_WIDTH} characters: '"
+            p = f"CASE WHEN length({p}) > {PERMIT_PART_WIDTH} THEN raise_error(concat({msg}, {s})) ELSE {p} END"
         out[name] = p
     return out

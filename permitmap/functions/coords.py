@@ -5,6 +5,11 @@ A raw position is (longitude column, latitude column, format label). The label i
 positive with west implied) or ``UTM`` (zone 16N metres, easting in the longitude
 column). Every envelope bound is exclusive and encloses a 100-mile buffer around
 the district; a value exactly on a bound is not located.
+
+Expressions are assembled as Spark SQL text and handed to ``F.expr`` once, so a
+large expression costs one call into the JVM rather than one per operator.
+Arguments named ``x``, ``y`` or ``label`` are column names; ``*_sql`` helpers
+also accept SQL snippets.
 """
 
 from __future__ import annotations
@@ -44,30 +49,41 @@ ENVELOPES: dict[str, Envelope] = {
 DMS_LIMIT = 2_000_000.0
 
 
-def _c(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def q(name: str) -> str:
+    """Quote a column name for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lit(v: float | str | None) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return repr(float(v)) + "D"
+
+
+def formats_sql() -> str:
+    return ", ".join(lit(f) for f in FORMATS)
 
 
-def envelope_x(fmt: str, x: str | Column) -> Column:
+# ----------------------------------------------------------------- SQL text
+
+def envelope_x_sql(fmt: str, x: str) -> str:
     """The value compared with the x bounds: DMS longitude is negated."""
-    x = _c(x)
-    return -x if fmt == DMS else x
+    return f"(-{x})" if fmt == DMS else x
 
 
-def strictly_inside(fmt: str, x: str | Column, y: str | Column,
-                    envelopes: dict[str, Envelope] = ENVELOPES) -> Column:
-    """True when both ordinates are non-NULL and strictly inside ``fmt``'s box."""
-    env = envelopes[fmt]
-    xx = envelope_x(fmt, x)
-    yy = _c(y)
+def inside_sql(fmt: str, x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES) -> str:
+    """Both ordinates non-NULL and strictly inside ``fmt``'s envelope (never NULL)."""
+    e = envelopes[fmt]
+    xx = envelope_x_sql(fmt, x)
     return (
-        xx.isNotNull() & yy.isNotNull()
-        & (xx > F.lit(env.xmin)) & (xx < F.lit(env.xmax))
-        & (yy > F.lit(env.ymin)) & (yy < F.lit(env.ymax))
+        f"coalesce({xx} > {lit(e.xmin)} AND {xx} < {lit(e.xmax)} "
+        f"AND {y} > {lit(e.ymin)} AND {y} < {lit(e.ymax)}, false)"
     )
 
 
-def dms_to_degrees(v: str | Column) -> Column:
+def dms_sql(v: str) -> str:
     """Packed ``[d]ddmmss[.s]`` to signed decimal degrees, sign kept.
 
     ``sign(v) * (d + m/60 + s/3600)`` with ``d = floor(|v|/10000)``,
@@ -75,59 +91,43 @@ def dms_to_degrees(v: str | Column) -> Column:
     Minutes or seconds of 60 and more are taken as they are. NULL, or a magnitude
     above 2,000,000, gives NULL.
     """
-    v = _c(v)
-    a = F.abs(v)
-    deg = F.floor(a / F.lit(10000.0)).cast("double")
-    minutes = (F.floor(a / F.lit(100.0)) % F.lit(100)).cast("double")
-    seconds = a % F.lit(100.0)
-    value = F.signum(v) * (deg + minutes / F.lit(60.0) + seconds / F.lit(3600.0))
-    return F.when(a <= F.lit(DMS_LIMIT), value)
+    a = f"abs({v})"
+    return (
+        f"CASE WHEN {a} <= {lit(DMS_LIMIT)} THEN signum({v}) * ("
+        f"CAST(floor({a} / 10000.0D) AS DOUBLE) "
+        f"+ CAST(floor({a} / 100.0D) % 100 AS DOUBLE) / 60.0D "
+        f"+ ({a} % 100.0D) / 3600.0D) END"
+    )
 
 
-def route(label: str | Column, x: str | Column, y: str | Column,
-          envelopes: dict[str, Envelope] = ENVELOPES) -> Column:
+def route_sql(label: str, x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES) -> str:
     """``DD``, ``DMS`` or ``UTM`` when the label names that format and both
     ordinates lie strictly inside its envelope; NULL otherwise. Case-sensitive."""
-    label = _c(label)
-    expr = None
-    for fmt in FORMATS:
-        cond = (label == F.lit(fmt)) & strictly_inside(fmt, x, y, envelopes)
-        expr = F.when(cond, F.lit(fmt)) if expr is None else expr.when(cond, F.lit(fmt))
-    return expr
+    whens = " ".join(
+        f"WHEN {label} = {lit(f)} AND {inside_sql(f, x, y, envelopes)} THEN {lit(f)}" for f in FORMATS
+    )
+    return f"CASE {whens} END"
 
 
-def infer_format(x: str | Column, y: str | Column,
-                 envelopes: dict[str, Envelope] = ENVELOPES, legacy: bool = False) -> Column:
+def infer_format_sql(x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES, legacy: bool = False) -> str:
     """First of DD, DMS, UTM whose envelope strictly contains the pair, else
-    ``Invalid``. Callers restrict it to rows whose format is missing.
-
-    ``legacy=True`` reproduces the original salvage rule, whose UTM branch repeats
-    the DMS test and so never fires: UTM values come out ``Invalid``.
-    """
-    utm_test = strictly_inside(DMS if legacy else UTM, x, y, envelopes)
+    ``Invalid``. ``legacy=True`` reproduces the original salvage rule, whose UTM
+    branch repeats the DMS test and so never fires."""
+    utm = inside_sql(DMS if legacy else UTM, x, y, envelopes)
     return (
-        F.when(strictly_inside(DD, x, y, envelopes), F.lit(DD))
-        .when(strictly_inside(DMS, x, y, envelopes), F.lit(DMS))
-        .when(utm_test, F.lit(UTM))
-        .otherwise(F.lit("Invalid"))
+        f"CASE WHEN {inside_sql(DD, x, y, envelopes)} THEN 'DD' "
+        f"WHEN {inside_sql(DMS, x, y, envelopes)} THEN 'DMS' "
+        f"WHEN {utm} THEN 'UTM' ELSE 'Invalid' END"
     )
 
 
-def degrees_for_route(rt: str | Column, v: str | Column, axis: str) -> Column:
-    """Signed degrees of one ordinate given its route (NULL for UTM or unrouted).
-
-    ``axis`` is ``"x"`` (longitude; DMS is negated, west) or ``"y"``.
-    """
-    rt = _c(rt)
-    v = _c(v)
-    dms = dms_to_degrees(v)
-    if axis == "x":
-        dms = -dms
-    return F.when(rt == F.lit(DD), v).when(rt == F.lit(DMS), dms)
+def degrees_sql(rt: str, v: str, axis: str) -> str:
+    """Signed degrees of one ordinate given its route (NULL for UTM or unrouted);
+    ``axis`` is ``"x"`` (longitude; DMS negated, west) or ``"y"``."""
+    dms = f"-({dms_sql(v)})" if axis == "x" else dms_sql(v)
+    return f"CASE WHEN {rt} = 'DD' THEN {v} WHEN {rt} = 'DMS' THEN {dms} END"
 
 
-# ---------------------------------------------------------------- statuses
-
 VALID = "Valid"
 MISSING = "Missing"
 INVALID = "Invalid"
@@ -136,54 +136,88 @@ TOO_SMALL = "Invalid: Too small"
 TOO_LARGE = "Invalid: Too large"
 
 
-def axis_status(label: str | Column | None, v: str | Column, axis: str,
-                envelopes: dict[str, Envelope] = ENVELOPES, fixed_format: str | None = None) -> Column:
+def axis_status_sql(label: str | None, v: str, axis: str, envelopes: dict[str, Envelope] = ENVELOPES,
+                    fixed_format: str | None = None) -> str:
     """Per-axis grade, first match wins: Missing, Invalid: Unknown coord code,
     Invalid: Too small, Invalid: Too large, Valid. Bounds are inclusive here, so a
-    value on a bound is Valid although it gets no point.
-
-    ``fixed_format`` grades against one format regardless of label (the well
-    inventory is always DMS).
-    """
-    v = _c(v)
-    if fixed_format is not None:
-        fmts = (fixed_format,)
-        known = F.lit(True)
-    else:
-        label = _c(label)
-        fmts = FORMATS
-        known = label.isin(*FORMATS)
-    expr = F.when(v.isNull(), F.lit(MISSING)).when(known.isNull() | ~known, F.lit(UNKNOWN_CODE))
+    value on a bound is Valid although it gets no point. ``fixed_format`` grades
+    against one format regardless of any label."""
+    parts = [f"WHEN {v} IS NULL THEN {lit(MISSING)}"]
+    fmts = (fixed_format,) if fixed_format else FORMATS
+    if not fixed_format:
+        parts.append(f"WHEN {label} IS NULL OR {label} NOT IN ({formats_sql()}) THEN {lit(UNKNOWN_CODE)}")
     for fmt in fmts:
-        env = envelopes[fmt]
-        lo, hi = (env.xmin, env.xmax) if axis == "x" else (env.ymin, env.ymax)
-        vv = envelope_x(fmt, v) if axis == "x" else v
-        is_fmt = F.lit(True) if fixed_format is not None else (label == F.lit(fmt))
-        expr = expr.when(is_fmt & (vv < F.lit(lo)), F.lit(TOO_SMALL))
-        expr = expr.when(is_fmt & (vv > F.lit(hi)), F.lit(TOO_LARGE))
-    return expr.otherwise(F.lit(VALID))
+        e = envelopes[fmt]
+        lo, hi = (e.xmin, e.xmax) if axis == "x" else (e.ymin, e.ymax)
+        vv = envelope_x_sql(fmt, v) if axis == "x" else v
+        is_fmt = "" if fixed_format else f"{label} = {lit(fmt)} AND "
+        parts.append(f"WHEN {is_fmt}{vv} < {lit(lo)} THEN {lit(TOO_SMALL)}")
+        parts.append(f"WHEN {is_fmt}{vv} > {lit(hi)} THEN {lit(TOO_LARGE)}")
+    return f"CASE {' '.join(parts)} ELSE {lit(VALID)} END"
 
 
-def pair_status(sx: str | Column, sy: str | Column) -> Column:
+def pair_status_sql(sx: str, sy: str) -> str:
     """Valid if both axes are Valid, Missing if both are Missing, else Invalid."""
-    sx, sy = _c(sx), _c(sy)
     return (
-        F.when((sx == F.lit(VALID)) & (sy == F.lit(VALID)), F.lit(VALID))
-        .when((sx == F.lit(MISSING)) & (sy == F.lit(MISSING)), F.lit(MISSING))
-        .otherwise(F.lit(INVALID))
+        f"CASE WHEN {sx} = 'Valid' AND {sy} = 'Valid' THEN 'Valid' "
+        f"WHEN {sx} = 'Missing' AND {sy} = 'Missing' THEN 'Missing' ELSE 'Invalid' END"
     )
 
 
-def format_status(label: str | Column) -> Column:
+def format_status_sql(label: str) -> str:
     """Missing if the label is NULL, Valid if DD, DMS or UTM, else Invalid."""
-    label = _c(label)
-    return (
-        F.when(label.isNull(), F.lit(MISSING))
-        .when(label.isin(*FORMATS), F.lit(VALID))
-        .otherwise(F.lit(INVALID))
-    )
+    return f"CASE WHEN {label} IS NULL THEN 'Missing' WHEN {label} IN ({formats_sql()}) THEN 'Valid' ELSE 'Invalid' END"
 
 
-def shape_status(x: str | Column) -> Column:
+def shape_status_sql(x: str) -> str:
     """Valid when the point exists, else Missing."""
-    return F.when(_c(x).isNotNull(), F.lit(VALID)).otherwise(F.lit(MISSING))
+    return f"CASE WHEN {x} IS NOT NULL THEN 'Valid' ELSE 'Missing' END"
+
+
+# ----------------------------------------------------------- Column wrappers
+
+def strictly_inside(fmt: str, x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES) -> Column:
+    return F.expr(inside_sql(fmt, q(x), q(y), envelopes))
+
+
+def dms_to_degrees(v: str) -> Column:
+    return F.expr(dms_sql(q(v)))
+
+
+def route(label: str, x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES) -> Column:
+    return F.expr(route_sql(q(label), q(x), q(y), envelopes))
+
+
+def infer_format(x: str, y: str, envelopes: dict[str, Envelope] = ENVELOPES, legacy: bool = False) -> Column:
+    return F.expr(infer_format_sql(q(x), q(y), envelopes, legacy))
+
+
+def axis_status(label: str | None, v: str, axis: str, envelopes: dict[str, Envelope] = ENVELOPES,
+                fixed_format: str | None = None) -> Column:
+    return F.expr(axis_status_sql(q(label) if label else None, q(v), axis, envelopes, fixed_format))
+
+
+def pair_status(sx: str, sy: str) -> Column:
+    return F.expr(pair_status_sql(q(sx), q(sy)))
+
+
+def format_status(label: str) -> Column:
+    return F.expr(format_status_sql(q(label)))
+
+
+def shape_status(x: str) -> Column:
+    return F.expr(shape_status_sql(q(x)))
+
+
+def grade_columns(label: str | None, x: str, y: str, fixed_format: str | None = None,
+                  prefix: str = "status_", suffix: str = "") -> dict[str, Column]:
+    """Per-axis and pair statuses as ``{name: Column}``; the pair status is written
+    in terms of the axis expressions so all three fit in one projection."""
+    lab = q(label) if label else None
+    sx = axis_status_sql(lab, q(x), "x", fixed_format=fixed_format)
+    sy = axis_status_sql(lab, q(y), "y", fixed_format=fixed_format)
+    return {
+        f"{prefix}longitude{suffix}": F.expr(sx),
+        f"{prefix}latitude{suffix}": F.expr(sy),
+        f"{prefix}ll{suffix}": F.expr(pair_status_sql(f"({sx})", f"({sy})")),
+    }

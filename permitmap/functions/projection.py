@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -84,6 +84,20 @@ def _tmp(prefix: str, name: str) -> str:
     return f"__{prefix}_{name}"
 
 
+def _q(name: str) -> str:
+    return "`" + name + "`"
+
+
+def _d(v: float) -> str:
+    """A double literal in SQL text."""
+    return f"({v!r}D)"
+
+
+def _series(terms: tuple[float, ...], fmt: str) -> str:
+    """``sum_j c_j * fmt(2j)`` as SQL text; ``fmt`` receives the multiplier."""
+    return " + ".join(f"{_d(c)} * {fmt.format(k=_d(2.0 * j))}" for j, c in enumerate(terms, start=1))
+
+
 def with_projected(
     df: DataFrame,
     lon: str,
@@ -96,26 +110,22 @@ def with_projected(
 
     NULL degrees give NULL metres.
     """
-    p = "fwd"
-    t, dl, xi, eta = (_tmp(p, s) for s in ("t", "dl", "xi", "eta"))
-    phi = F.radians(F.col(lat))
-    sphi = F.sin(phi)
+    t, dl, xi, eta = (_tmp("fwd", s) for s in ("t", "dl", "xi", "eta"))
+    e = _d(tm.e)
+    sphi = f"sin(radians({_q(lat)}))"
     df = df.withColumns({
-        t: F.sinh(F.atanh(sphi) - F.lit(tm.e) * F.atanh(F.lit(tm.e) * sphi)),
-        dl: F.radians(F.col(lon) - F.lit(tm.lon0)),
+        t: F.expr(f"sinh(atanh({sphi}) - {e} * atanh({e} * {sphi}))"),
+        dl: F.expr(f"radians({_q(lon)} - ({_d(tm.lon0)}))"),
     })
     df = df.withColumns({
-        xi: F.atan2(F.col(t), F.cos(F.col(dl))),
-        eta: F.atanh(F.sin(F.col(dl)) / F.sqrt(F.lit(1.0) + F.col(t) * F.col(t))),
+        xi: F.expr(f"atan2({_q(t)}, cos({_q(dl)}))"),
+        eta: F.expr(f"atanh(sin({_q(dl)}) / sqrt(1.0D + {_q(t)} * {_q(t)}))"),
     })
-    sx: Column = F.col(eta)
-    sy: Column = F.col(xi)
-    for j, a in enumerate(tm.alpha, start=1):
-        sx = sx + F.lit(a) * F.cos(F.lit(2.0 * j) * F.col(xi)) * F.sinh(F.lit(2.0 * j) * F.col(eta))
-        sy = sy + F.lit(a) * F.sin(F.lit(2.0 * j) * F.col(xi)) * F.cosh(F.lit(2.0 * j) * F.col(eta))
+    sx = _series(tm.alpha, f"cos({{k}} * {_q(xi)}) * sinh({{k}} * {_q(eta)})")
+    sy = _series(tm.alpha, f"sin({{k}} * {_q(xi)}) * cosh({{k}} * {_q(eta)})")
     df = df.withColumns({
-        x_out: F.lit(tm.false_easting) + F.lit(tm.radius) * sx,
-        y_out: F.lit(tm.false_northing) + F.lit(tm.radius) * sy,
+        x_out: F.expr(f"{_d(tm.false_easting)} + {_d(tm.radius)} * ({_q(eta)} + {sx})"),
+        y_out: F.expr(f"{_d(tm.false_northing)} + {_d(tm.radius)} * ({_q(xi)} + {sy})"),
     })
     return df.drop(t, dl, xi, eta)
 
@@ -132,24 +142,21 @@ def with_unprojected(
 
     NULL metres give NULL degrees.
     """
-    p = "inv"
-    xi, eta, xi1, eta1, chi = (_tmp(p, s) for s in ("xi", "eta", "xi1", "eta1", "chi"))
+    xi, eta, xi1, eta1, chi = (_tmp("inv", s) for s in ("xi", "eta", "xi1", "eta1", "chi"))
+    df = df.withColumns({
+        xi: F.expr(f"({_q(y)} - {_d(tm.false_northing)}) / {_d(tm.radius)}"),
+        eta: F.expr(f"({_q(x)} - {_d(tm.false_easting)}) / {_d(tm.radius)}"),
+    })
+    bxi = _series(tm.beta, f"sin({{k}} * {_q(xi)}) * cosh({{k}} * {_q(eta)})")
+    beta = _series(tm.beta, f"cos({{k}} * {_q(xi)}) * sinh({{k}} * {_q(eta)})")
     df = df.withColumns({
-        xi: (F.col(y) - F.lit(tm.false_northing)) / F.lit(tm.radius),
-        eta: (F.col(x) - F.lit(tm.false_easting)) / F.lit(tm.radius),
+        xi1: F.expr(f"{_q(xi)} - ({bxi})"),
+        eta1: F.expr(f"{_q(eta)} - ({beta})"),
     })
-    sxi: Column = F.col(xi)
-    seta: Column = F.col(eta)
-    for j, b in enumerate(tm.beta, start=1):
-        sxi = sxi - F.lit(b) * F.sin(F.lit(2.0 * j) * F.col(xi)) * F.cosh(F.lit(2.0 * j) * F.col(eta))
-        seta = seta - F.lit(b) * F.cos(F.lit(2.0 * j) * F.col(xi)) * F.sinh(F.lit(2.0 * j) * F.col(eta))
-    df = df.withColumns({xi1: sxi, eta1: seta})
-    df = df.withColumn(chi, F.asin(F.sin(F.col(xi1)) / F.cosh(F.col(eta1))))
-    sphi: Column = F.col(chi)
-    for j, d in enumerate(tm.delta, start=1):
-        sphi = sphi + F.lit(d) * F.sin(F.lit(2.0 * j) * F.col(chi))
+    df = df.withColumn(chi, F.expr(f"asin(sin({_q(xi1)}) / cosh({_q(eta1)}))"))
+    dphi = _series(tm.delta, f"sin({{k}} * {_q(chi)})")
     df = df.withColumns({
-        lat_out: F.degrees(sphi),
-        lon_out: F.lit(tm.lon0) + F.degrees(F.atan2(F.sinh(F.col(eta1)), F.cos(F.col(xi1)))),
+        lat_out: F.expr(f"degrees({_q(chi)} + {dphi})"),
+        lon_out: F.expr(f"{_d(tm.lon0)} + degrees(atan2(sinh({_q(eta1)}), cos({_q(xi1)})))"),
     })
     return df.drop(xi, eta, xi1, eta1, chi)

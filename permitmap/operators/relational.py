@@ -37,23 +37,26 @@ class CodeBook:
         self.small = n <= max_rows
         self.codes = codes
 
-    def _side(self, value_col: str, key: str, out: str) -> DataFrame:
-        side = self.codes.select(F.col("tp_id").alias(key), F.col(value_col).alias(out))
-        return F.broadcast(side) if self.small else side
-
     def decode(self, df: DataFrame, labels: dict[str, str] | None = None,
                aliases: dict[str, str] | None = None) -> DataFrame:
         """Add one decoded column per entry: ``{code column: output column}``.
 
         Each entry is a left join against the broadcast dictionary, so rows never
-        multiply (``tp_id`` is unique) and no shuffle is added.
+        multiply (``tp_id`` is unique) and no shuffle is added. Every join uses
+        the same dictionary plan, so Spark broadcasts it once and reuses it.
         """
-        for kind, mapping in (("tp_dsc", labels or {}), ("alias_tp_dsc", aliases or {})):
-            for code_col, out in mapping.items():
-                key = f"__code_{out}"
-                side = self._side(kind, key, out)
-                df = df.join(side, F.col(code_col) == F.col(key), "left").drop(key)
-        return df
+        entries = [(c, o, "tp_dsc") for c, o in (labels or {}).items()]
+        entries += [(c, o, "alias_tp_dsc") for c, o in (aliases or {}).items()]
+        if not entries:
+            return df
+        side = F.broadcast(self.codes) if self.small else self.codes
+        base = [f"`{c}`" for c in df.columns]
+        outs = []
+        for code_col, out, kind in entries:
+            name = f"__code_{out}"
+            df = df.join(side.alias(name), F.expr(f"`{code_col}` = {name}.tp_id"), "left")
+            outs.append(f"{name}.{kind} AS `{out}`")
+        return df.selectExpr(*base, *outs)
 
 
 def average_allocation(alloc: DataFrame, keys: list[str] | None = None,

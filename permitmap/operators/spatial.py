@@ -35,16 +35,17 @@ def fence(df: DataFrame, cols: list[str]) -> DataFrame:
     the computed values instead. Column order is preserved.
     """
     order = df.columns
-    others = [c for c in order if c not in cols]
-    fenced = df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
-    return fenced.select(*order)
+    others = [C.q(c) for c in order if c not in cols]
+    inner = ", ".join(C.q(c) for c in cols)
+    fenced = df.selectExpr(*others, f"inline(array(struct({inner})))")
+    return fenced.selectExpr(*[C.q(c) for c in order])
 
 
 def locate(
     df: DataFrame,
     x: str,
     y: str,
-    label: str | Column | None,
+    label: str | None,
     *,
     route_out: str | None = "route",
     x_out: str = "shape_x",
@@ -70,21 +71,21 @@ def locate(
     rt = route_out or f"{p}_route"
     lon, lat, px, py = f"{p}_lon", f"{p}_lat", f"{p}_px", f"{p}_py"
     if fixed_format is not None:
-        eff = F.lit(fixed_format)
+        eff = C.lit(fixed_format)
     else:
-        eff = F.col(label) if isinstance(label, str) else label
+        eff = C.q(label)
         if default_label is not None:
-            eff = F.coalesce(eff, F.lit(default_label))
-    df = df.withColumn(rt, C.route(eff, x, y, envelopes))
+            eff = f"coalesce({eff}, {C.lit(default_label)})"
+    qx, qy, qr = C.q(x), C.q(y), C.q(rt)
+    df = df.withColumn(rt, F.expr(C.route_sql(eff, qx, qy, envelopes)))
     df = df.withColumns({
-        lon: C.degrees_for_route(rt, x, "x"),
-        lat: C.degrees_for_route(rt, y, "y"),
+        lon: F.expr(C.degrees_sql(qr, qx, "x")),
+        lat: F.expr(C.degrees_sql(qr, qy, "y")),
     })
     df = with_projected(df, lon, lat, px, py, tm)
-    is_utm = F.col(rt) == F.lit(C.UTM)
     cols = {
-        x_out: F.when(is_utm, F.col(x)).otherwise(F.col(px)),
-        y_out: F.when(is_utm, F.col(y)).otherwise(F.col(py)),
+        x_out: F.expr(f"CASE WHEN {qr} = 'UTM' THEN {qx} ELSE {C.q(px)} END"),
+        y_out: F.expr(f"CASE WHEN {qr} = 'UTM' THEN {qy} ELSE {C.q(py)} END"),
     }
     if lon_out:
         cols[lon_out] = F.col(lon)
@@ -114,8 +115,8 @@ def to_degrees(
     if decimals is None:
         return fence(df.withColumnsRenamed({lo: lon_out, la: lat_out}), [lon_out, lat_out])
     df = df.withColumns({
-        lon_out: F.round(F.col(lo), decimals),
-        lat_out: F.round(F.col(la), decimals),
+        lon_out: F.expr(f"round({C.q(lo)}, {decimals})"),
+        lat_out: F.expr(f"round({C.q(la)}, {decimals})"),
     })
     return fence(df.drop(lo, la), [lon_out, lat_out])
 

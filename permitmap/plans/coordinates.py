@@ -42,21 +42,10 @@ def utm_to_degrees(spark: SparkSession, location: str) -> DataFrame:
     return to_degrees(df, "shape_x", "shape_y").select("stn_id", "route", "longitude", "latitude")
 
 
-def grade_columns(label: str | None, x: str, y: str, fixed_format: str | None = None,
-                  prefix: str = "status_") -> dict:
-    sx = C.axis_status(label, x, "x", fixed_format=fixed_format)
-    sy = C.axis_status(label, y, "y", fixed_format=fixed_format)
-    return {
-        f"{prefix}longitude": sx,
-        f"{prefix}latitude": sy,
-        f"{prefix}ll": C.pair_status(sx, sy),
-    }
-
-
 def station_coordinate_quality(spark: SparkSession, location: str) -> DataFrame:
     """Grade every station's current coordinates by axis, pair, format and point."""
     df = route_stations(load_sources(spark, location))
-    df = df.withColumns(grade_columns("format_label", "long_no", "lat_no"))
+    df = df.withColumns(C.grade_columns("format_label", "long_no", "lat_no"))
     return df.select(
         "stn_id", "format_label", "status_longitude", "status_latitude", "status_ll",
         C.format_status("format_label").alias("status_coord_code"),
@@ -115,7 +104,7 @@ def points_in_basins(spark: SparkSession, location: str) -> DataFrame:
 def site_coordinate_quality(spark: SparkSession, location: str) -> DataFrame:
     """Grade every ERP site's coordinates and infer a format where it is missing."""
     df = _labelled(load_sources(spark, location), "proj_site")
-    df = df.withColumns(grade_columns("format_label", "long_no", "lat_no"))
+    df = df.withColumns(C.grade_columns("format_label", "long_no", "lat_no"))
     candidate = F.col("format_label").isNull() & F.col("long_no").isNotNull() & F.col("lat_no").isNotNull()
     return df.select(
         "site_id", "format_label", "status_longitude", "status_latitude", "status_ll",
@@ -148,7 +137,7 @@ def dms_normalization(spark: SparkSession, location: str) -> DataFrame:
 def inventory_coordinate_quality(spark: SparkSession, location: str) -> DataFrame:
     """Grade the inventory's packed DMS coordinates by axis and pair."""
     inv = load_sources(spark, location)["well_inv"]
-    g = grade_columns(None, "longitude", "latitude", fixed_format=C.DMS)
+    g = C.grade_columns(None, "longitude", "latitude", fixed_format=C.DMS)
     return inv.withColumns(g).select(
         "wi_id", "status_longitude", "status_latitude", "status_ll",
         C.strictly_inside(C.DMS, "longitude", "latitude").alias("located"),

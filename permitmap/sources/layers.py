@@ -187,15 +187,13 @@ ACTIVE_LAYERS: dict[str, LayerSpec] = {
 ALL_LAYERS: dict[str, LayerSpec] = {**ACTIVE_LAYERS, **{s.name: s for s in RETIRED_LAYERS}}
 
 
-def _checked(col: Column, f: Field, layer: str) -> Column:
-    c = col.cast(f.spark_type)
+def _checked_sql(f: Field, layer: str) -> str:
+    c = f"CAST(`{f.name}` AS {f.type.upper()})"
     if f.width is None:
         return c
-    msg = F.concat(
-        F.lit(f"{layer}.{f.name} exceeds width {f.width}: length "),
-        F.length(c).cast("string"),
-    )
-    return F.when(F.length(c) > F.lit(f.width), F.raise_error(msg).cast("string")).otherwise(c)
+    msg = f"'{layer}.{f.name} exceeds width {f.width}: length '"
+    return (f"CASE WHEN length({c}) > {f.width} THEN raise_error(concat({msg}, CAST(length({c}) AS STRING))) "
+            f"ELSE {c} END")
 
 
 def conform(df: DataFrame, spec: LayerSpec, check_widths: bool = True,
@@ -203,11 +201,11 @@ def conform(df: DataFrame, spec: LayerSpec, check_widths: bool = True,
     """Select ``spec``'s columns in order, cast to the declared types, and fail the
     job on any text wider than its declared width. ``extra`` columns are kept
     unchecked in front (for keys such as ``cur_id``)."""
-    cols = [F.col(c) for c in extra]
+    cols = [f"`{c}`" for c in extra]
     for f in spec.fields:
-        c = F.col(f.name)
-        cols.append((_checked(c, f, spec.name) if check_widths else c.cast(f.spark_type)).alias(f.name))
-    return df.select(*cols)
+        expr = _checked_sql(f, spec.name) if check_widths else f"CAST(`{f.name}` AS {f.type.upper()})"
+        cols.append(f"{expr} AS `{f.name}`")
+    return df.selectExpr(*cols)
 
 
 def width_violations(df: DataFrame, spec: LayerSpec, key: str = "objectid") -> DataFrame:

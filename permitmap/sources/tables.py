@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _L = T.LongType()
@@ -125,13 +124,13 @@ def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     Only string columns change; other text is kept exactly as stored.
     """
     names = set(columns) if columns is not None else None
-    out: list[Column] = []
+    out: list[str] = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType) and (names is None or f.name in names):
-            out.append(F.nullif(F.col(f.name), F.lit("")).alias(f.name))
+            out.append(f"nullif(`{f.name}`, '') AS `{f.name}`")
         else:
-            out.append(F.col(f.name))
-    return df.select(*out)
+            out.append(f"`{f.name}`")
+    return df.selectExpr(*out)
 
 
 class Sources:
