@@ -199,14 +199,15 @@ def permit_rows(projects: DataFrame, src: Sources) -> DataFrame:
     return projects.join(completion_reports(src), ["cur_id", "stn_id"], "left")
 
 
-def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False) -> DataFrame:
+def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False,
+                      check_widths: bool = True) -> DataFrame:
     """The published well permit layer. ``legacy`` drops UTM-routed rows, which
     the original system loses to its northing test."""
     projects = permit_projects(src)
     if legacy:
         projects = projects.where(F.coalesce(F.col("route") != F.lit(C.UTM), F.lit(True)))
     rows = assign_row_ids(permit_rows(projects, src))
-    return conform(rows, WELL_PERMIT, extra=("cur_id",) if keep_cur_id else ())
+    return conform(rows, WELL_PERMIT, check_widths, extra=("cur_id",) if keep_cur_id else ())
 
 
 def well_permit_refresh(spark: SparkSession, location: str) -> DataFrame:
