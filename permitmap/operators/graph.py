@@ -10,27 +10,10 @@ lost executor only recomputes the current round and the plan stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory.
-
-    Uses the directory already set on the context, else ``spark.checkpoint.dir``;
-    if neither is set, a ``_checkpoints`` folder under the warehouse directory
-    (the cluster's shared table location) is set and used.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        conf = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+from permitmap.sources.checkpoints import checkpoint_dir
 
 
 def _normalise(edges: DataFrame, src: str, dst: str) -> DataFrame:

@@ -22,11 +22,13 @@ def assign_row_ids(df: DataFrame, col: str = "objectid", *, dense: bool = False,
     """Add a unique bigint ``col`` to every row of ``df``."""
     if not dense:
         return df.withColumn(col, F.monotonically_increasing_id() + F.lit(start))
+    from permitmap.sources.checkpoints import materialize
+
     pid, pos = "__rid_part", "__rid_pos"
-    fixed = df.withColumns({
+    fixed = materialize(df.withColumns({
         pid: F.spark_partition_id(),
         pos: F.monotonically_increasing_id(),
-    }).checkpoint(eager=True)
+    }))
     counts = fixed.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"), F.min(pos).alias("__first"))
     w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))

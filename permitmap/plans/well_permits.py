@@ -29,6 +29,7 @@ from permitmap.functions.codes import flag_sql, location_method_sql
 from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
 from permitmap.operators.spatial import locate, to_degrees
+from permitmap.sources.checkpoints import materialize
 from permitmap.sources.layers import WELL_PERMIT, conform
 from permitmap.sources.tables import Sources, load_sources
 
@@ -308,3 +309,121 @@ def move_distance_quantiles(spark: SparkSession, location: str, accuracy: int =
     return agg.select(
         F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"), "d", "moved",
     ).select("q", F.col("d")[F.col("i")].alias("distance"), "moved")
+
+
+def geometry_layer(diag: DataFrame, which: str) -> DataFrame:
+    """The diagnostic table exposed with one of its points as the layer's shape:
+    ``new`` (the station), ``old`` (the application) or ``salvage``. All
+    non-spatial columns are kept; the other points are dropped."""
+    xy = {"new": ("shape_x", "shape_y"), "old": ("diag_shape_old_x", "diag_shape_old_y"),
+          "salvage": ("diag_shape_salvage_x", "diag_shape_salvage_y")}[which]
+    points = {"shape_x", "shape_y", "diag_shape_old_x", "diag_shape_old_y",
+              "diag_shape_salvage_x", "diag_shape_salvage_y"}
+    rest = [c for c in diag.columns if c not in points]
+    return diag.select(F.col(xy[0]).alias("shape_x"), F.col(xy[1]).alias("shape_y"), *rest)
+
+
+def export_attributes(diag: DataFrame) -> DataFrame:
+    """The diagnostic table without any of its three points, for reporting."""
+    return diag.drop("shape_x", "shape_y", "diag_shape_old_x", "diag_shape_old_y",
+                     "diag_shape_salvage_x", "diag_shape_salvage_y")
+
+
+def build_movement_lines(segments: DataFrame, spacing_m: float = 1000.0, max_vertices: int = 64) -> DataFrame:
+    """A line per movement segment following the geodesic from old to new.
+
+    Interior vertices are spaced at most ``spacing_m`` apart (at most
+    ``max_vertices`` in all) along the great circle between the end points'
+    NAD83 positions - a spherical approximation of the ellipsoidal geodesic,
+    below a millimetre off at these lengths - and projected back to UTM 16N;
+    the end points are the exact segment ends. Every group collected is one
+    line's bounded vertex list.
+    """
+    seg = to_degrees(segments, "x_old", "y_old", "__lon0", "__lat0", decimals=None)
+    seg = to_degrees(seg, "x_new", "y_new", "__lon1", "__lat1", decimals=None)
+    seg = seg.withColumn(
+        "__n",
+        F.expr(f"CAST(least({max_vertices - 1}, greatest(1, ceil(hypot(x_new - x_old, y_new - y_old) "
+               f"/ {spacing_m!r}D))) AS INT)"))
+    pts = seg.selectExpr("*", "posexplode(sequence(0, __n)) AS (__k, __k2)").drop("__k2")
+    # unit vectors of both ends and the angle between them
+    pts = pts.withColumns({
+        "__f": F.expr("CAST(__k AS DOUBLE) / __n"),
+        "__p0": F.expr("array(cos(radians(__lat0)) * cos(radians(__lon0)), "
+                       "cos(radians(__lat0)) * sin(radians(__lon0)), sin(radians(__lat0)))"),
+        "__p1": F.expr("array(cos(radians(__lat1)) * cos(radians(__lon1)), "
+                       "cos(radians(__lat1)) * sin(radians(__lon1)), sin(radians(__lat1)))"),
+    })
+    pts = pts.withColumn("__w", F.expr(
+        "atan2(sqrt(pow(__p0[1]*__p1[2]-__p0[2]*__p1[1], 2) + pow(__p0[2]*__p1[0]-__p0[0]*__p1[2], 2) "
+        "+ pow(__p0[0]*__p1[1]-__p0[1]*__p1[0], 2)), __p0[0]*__p1[0]+__p0[1]*__p1[1]+__p0[2]*__p1[2])"))
+    pts = pts.withColumns({
+        "__a": F.expr("sin((1 - __f) * __w) / sin(__w)"),
+        "__b": F.expr("sin(__f * __w) / sin(__w)"),
+    })
+    pts = pts.withColumn("__v", F.expr("zip_with(__p0, __p1, (u, v) -> __a * u + __b * v)"))
+    pts = pts.withColumns({
+        "__lat": F.expr("degrees(atan2(__v[2], hypot(__v[0], __v[1])))"),
+        "__lon": F.expr("degrees(atan2(__v[1], __v[0]))"),
+    })
+    from permitmap.functions.projection import with_projected
+
+    pts = with_projected(pts, "__lon", "__lat", "__x", "__y")
+    pts = pts.selectExpr(
+        "row_id", "__k AS k",
+        "CASE WHEN __k = 0 THEN x_old WHEN __k = __n THEN x_new ELSE __x END AS x",
+        "CASE WHEN __k = 0 THEN y_old WHEN __k = __n THEN y_new ELSE __y END AS y",
+    )
+    return pts.groupBy("row_id").agg(
+        F.expr("transform(array_sort(collect_list(struct(k, x, y))), p -> struct(p.x AS x, p.y AS y))").alias("line"),
+    ).withColumn("vertex_count", F.size("line"))
+
+
+def movement_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Geodesic line features from each moved well's old to its new position."""
+    return build_movement_lines(build_movement_segments(build_diagnostics(load_sources(spark, location))))
+
+
+def build_movement_relates(lines: DataFrame, diag: DataFrame) -> DataFrame:
+    """Relate each line one-to-one to its old and new point features by row id.
+
+    The point layers are the diagnostic table's ``old`` and ``new`` geometry
+    layers; the relate fails the job if a row id matches more than one feature
+    on either side.
+    """
+    old = geometry_layer(diag, "old").select("row_id", F.col("shape_x").alias("old_x"), F.col("shape_y").alias("old_y"))
+    new = geometry_layer(diag, "new").select("row_id", F.col("shape_x").alias("new_x"), F.col("shape_y").alias("new_y"))
+    rel = lines.select("row_id", "line").join(old, "row_id", "left").join(new, "row_id", "left")
+    counts = rel.groupBy("row_id").agg(F.count(F.lit(1)).alias("__matches"))
+    checked = rel.join(counts, "row_id").withColumn(
+        "cardinality",
+        F.expr("CASE WHEN __matches = 1 THEN 'one-to-one' "
+               "ELSE raise_error(concat('row id related more than once: ', CAST(row_id AS STRING))) END"),
+    )
+    return checked.select(
+        "row_id", "old_x", "old_y", "new_x", "new_y",
+        F.expr("line[0].x = old_x AND line[0].y = old_y").alias("starts_at_old"),
+        F.expr("element_at(line, -1).x = new_x AND element_at(line, -1).y = new_y").alias("ends_at_new"),
+        "cardinality",
+    )
+
+
+def movement_relates(spark: SparkSession, location: str) -> DataFrame:
+    """One-to-one relates from each movement line to its old and new points."""
+    diag = materialize(build_diagnostics(load_sources(spark, location)))
+    return build_movement_relates(build_movement_lines(build_movement_segments(diag)), diag)
+
+
+def upsert_well_permits(src: Sources, store, layer: str = "well_permit_by_permit") -> DataFrame:
+    """Merge a fresh build of the well permit layer into the store's current one.
+
+    Only permits whose rows changed get new rows (and ids); the merged layer is
+    written as a new run and committed in one step, so a stop mid-merge leaves
+    either the previous layer or the merged one current, never a mix.
+    """
+    from permitmap.operators.merge import merge_by_key
+
+    current = build_well_permit(src, keep_cur_id=True)
+    merged = merge_by_key(store.read(layer), current, "cur_id")
+    run = store.publish({layer: merged})
+    return store.read(layer, run)

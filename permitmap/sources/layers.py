@@ -237,3 +237,20 @@ VIOLATION_SCHEMA = T.StructType([
 def empty_layer(spark, spec: LayerSpec) -> DataFrame:
     """An empty DataFrame with the layer's declared schema (widths in metadata)."""
     return spark.createDataFrame([], spec.schema)
+
+
+def layer_catalog(spark) -> DataFrame:
+    """One row per declared field of every layer: name, position, type, width,
+    spatial reference and whether the layer is retired."""
+    rows = [
+        (spec.name, i, f.name, f.type, f.width, SRID, spec.retired)
+        for spec in ALL_LAYERS.values() for i, f in enumerate(spec.fields)
+    ]
+    return spark.createDataFrame(
+        rows, "layer string, position int, field string, type string, width int, srid int, retired boolean")
+
+
+def create_empty_layers(spark, store) -> str:
+    """Publish every declared layer, active and retired, empty and with its
+    declared schema (widths in the field metadata), as one snapshot run."""
+    return store.publish({name: empty_layer(spark, spec) for name, spec in ALL_LAYERS.items()})
