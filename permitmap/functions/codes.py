@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitmap.functions.coords import lit, q
@@ -67,20 +67,47 @@ PERMIT_PART_NAMES = ("permit_type", "county_fips", "official_permit_number", "se
 PERMIT_PART_WIDTH = 8
 
 
-def permit_number_parts(app_no: str, check_width: bool = True) -> dict[str, Column]:
-    """Column form of :func:`permit_number_parts_sql`."""
-    return {k: F.expr(v) for k, v in permit_number_parts_sql(app_no, check_width).items()}
-
-
-def permit_number_parts_sql(app_no: str, check_width: bool = True) -> dict[str, str]:
-    """The four parts of a hyphenated permit number ``TYPE-CCC-NNNNN-S``.
+def with_permit_number_parts(df: DataFrame, app_no: str, check_width: bool = True,
+                             names: tuple[str, ...] = PERMIT_PART_NAMES) -> DataFrame:
+    """Add the four parts of a hyphenated permit number ``TYPE-CCC-NNNNN-S``.
 
     Parts 1-3 are the text before the first, second and third hyphen, NULL when
     that closing hyphen is missing. Part 4 is everything after the third hyphen,
     or the whole string when there are fewer than three. Empty parts are NULL.
-    With ``check_width`` a part longer than 8 characters fails the job.
+    With ``check_width`` a part longer than 8 characters fails the job. The
+    split runs once per row; each part is then read from its result.
     """
     s = q(app_no)
+    arr = "__permit_parts"
+    df = df.withColumn(arr, F.expr(f"split({s}, '-', 4)"))
+    n = f"size({arr})"
+    raw = [
+        f"CASE WHEN {n} >= 2 THEN {arr}[0] END",
+        f"CASE WHEN {n} >= 3 THEN {arr}[1] END",
+        f"CASE WHEN {n} >= 4 THEN {arr}[2] END",
+        f"CASE WHEN {n} >= 4 THEN {arr}[3] ELSE {s} END",
+    ]
+    df = df.withColumns({name: F.expr(f"nullif({p}, '')") for name, p in zip(names, raw)}).drop(arr)
+    if not check_width:
+        return df
+    checked = {}
+    for name in names:
+        msg = f"'permit number part {name} longer than {PERMIT_PART_WIDTH} characters: '"
+        checked[name] = F.expr(
+            f"CASE WHEN length({q(name)}) > {PERMIT_PART_WIDTH} THEN raise_error(concat({msg}, {s})) "
+            f"ELSE {q(name)} END")
+    return df.withColumns(checked)
+
+
+def permit_number_parts(app_no: str, check_width: bool = True) -> dict[str, Column]:
+    """Column form of :func:`permit_number_parts_sql`, for small selections."""
+    return {k: F.expr(v) for k, v in permit_number_parts_sql(app_no, check_width).items()}
+
+
+def permit_number_parts_sql(app_no: str, check_width: bool = True) -> dict[str, str]:
+    """The same parts as :func:`with_permit_number_parts`, each as one SQL
+    expression (the split is repeated per part)."""
+    s = q(app_no)
     parts = f"split({s}, '-', 4)"
     n = f"size({parts})"
     raw = [

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitmap.functions.codes import permit_number_parts_sql
+from permitmap.functions.codes import with_permit_number_parts
 from permitmap.operators.cleanse import SENTINEL_FLOOR
 from permitmap.operators.graph import connected_components
 from permitmap.sources import layers as L
@@ -17,9 +17,8 @@ from permitmap.sources.tables import Sources, load_sources
 def permit_number_parts(spark: SparkSession, location: str) -> DataFrame:
     """Split every project's permit number into type, county, official number and
     sequence; a part wider than 8 characters fails the job."""
-    proj = load_sources(spark, location)["reg_proj"]
-    parts = permit_number_parts_sql("full_app_no")
-    return proj.selectExpr("cur_id", "full_app_no", *[f"{v} AS {k}" for k, v in parts.items()])
+    proj = load_sources(spark, location)["reg_proj"].select("cur_id", "full_app_no")
+    return with_permit_number_parts(proj, "full_app_no")
 
 
 # Coded columns of each source table; every one points at the code dictionary.
