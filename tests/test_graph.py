@@ -32,3 +32,14 @@ def test_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     want = {k: v for k, v in _union_find([e for e in edges if e[0] != e[1]]).items()}
     assert got == want
+
+
+def test_skew_safe_join_matches_plain_join(spark):
+    from permitmap.operators.relational import skew_safe_join
+
+    big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(3000)] + [(None, -1)], "k bigint, v bigint")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (6, "c"), (7, "d")], "k bigint, s string")
+    for how in ("inner", "left"):
+        got = sorted((tuple(r) for r in skew_safe_join(big, small, "k", how, hot_rows=100).collect()), key=repr)
+        want = sorted((tuple(r) for r in big.join(small, "k", how).collect()), key=repr)
+        assert got == want
