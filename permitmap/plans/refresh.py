@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,14 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     uncommitted and the previous snapshot current.
     """
     layers: dict = {"erp_site": build_erp_site(src)}
+    cache: dict = {}
 
     def subset(key: str):
         def make(written):
-            subsets = build_erp_subsets(written("erp_site"))
-            return subsets.where(F.col("layer") == key).drop("layer")
+            if "subsets" not in cache:
+                # de-duplicated once for all four subsets; kept on executors (spilling to disk)
+                cache["subsets"] = build_erp_subsets(written("erp_site")).persist(StorageLevel.MEMORY_AND_DISK)
+            return cache["subsets"].where(F.col("layer") == key).drop("layer")
         return make
 
     for key in ERP_SUBSETS:
@@ -55,7 +59,11 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     layers["well_inventory"] = build_well_inventory(src)
     layers["well_permit"] = build_well_permit(src)
     layouts = {name: (lambda df, k=keys: layout.cluster_by_key(df, k)) for name, keys in LAYER_KEYS.items()}
-    return store.publish(layers, layouts)
+    try:
+        return store.publish(layers, layouts)
+    finally:
+        if "subsets" in cache:
+            cache["subsets"].unpersist()
 
 
 def layer_counts(store: LayerStore, run_id: str) -> DataFrame:

@@ -58,7 +58,8 @@ def _app_numbers(src: Sources, key: str, out: str) -> DataFrame:
 
 
 def permit_projects(src: Sources) -> DataFrame:
-    """Per-project well permit attributes, new and old positions and statuses."""
+    """Per-project well permit attributes with the raw new and old positions and
+    the located new (station) position; :func:`with_old_position` adds the old one."""
     book = src.codebook()
     proj = active_well_projects(src)
     firsts = first_station(src["proj_stn"].select("cur_id", "stn_id"))
@@ -128,10 +129,14 @@ def permit_projects(src: Sources) -> DataFrame:
     )
     rows = locate(rows, "diag_raw_longitude", "diag_raw_latitude", "diag_coord_code", route_out="route")
     rows = to_degrees(rows, "shape_x", "shape_y", "longitude", "latitude")
+    return rows.withColumns({"diag_longitude": F.col("longitude"), "diag_latitude": F.col("latitude")})
+
+
+def with_old_position(rows: DataFrame) -> DataFrame:
+    """Locate the application's own (old) position and its degrees."""
     rows = locate(rows, "diag_raw_longitude_old", "diag_raw_latitude_old", "diag_coord_code_old",
                   route_out="route_old", x_out="diag_shape_old_x", y_out="diag_shape_old_y")
-    rows = to_degrees(rows, "diag_shape_old_x", "diag_shape_old_y", "diag_longitude_old", "diag_latitude_old")
-    return rows.withColumns({"diag_longitude": F.col("longitude"), "diag_latitude": F.col("latitude")})
+    return to_degrees(rows, "diag_shape_old_x", "diag_shape_old_y", "diag_longitude_old", "diag_latitude_old")
 
 
 def with_position_statuses(rows: DataFrame) -> DataFrame:
@@ -182,7 +187,7 @@ def with_salvage(rows: DataFrame, legacy: bool = False) -> DataFrame:
 
 def diagnostic_projects(src: Sources) -> DataFrame:
     """Per-project diagnostics (no completion-report fan-out)."""
-    return with_salvage(with_movement(with_position_statuses(permit_projects(src))))
+    return with_salvage(with_movement(with_position_statuses(with_old_position(permit_projects(src)))))
 
 
 def completion_reports(src: Sources) -> DataFrame:
@@ -265,7 +270,7 @@ def well_position_status(spark: SparkSession, location: str) -> DataFrame:
 
 def well_movement(spark: SparkSession, location: str) -> DataFrame:
     """How far and in which direction each well permit's position moved."""
-    rows = with_movement(permit_projects(load_sources(spark, location)))
+    rows = with_movement(with_old_position(permit_projects(load_sources(spark, location))))
     return rows.select(
         "cur_id", "shape_x", "shape_y", "diag_shape_old_x", "diag_shape_old_y",
         "diag_status_move", "diag_move_distance", "diag_move_bearing",
@@ -300,7 +305,7 @@ def move_distance_quantiles(spark: SparkSession, location: str, accuracy: int =
     all distances; its rank error is ``1/accuracy`` of the count.
     """
     qs = [0.5, 0.9, 0.99]
-    rows = with_movement(permit_projects(load_sources(spark, location)))
+    rows = with_movement(with_old_position(permit_projects(load_sources(spark, location))))
     moved = rows.where(F.col("diag_move_distance") > F.lit(0.0))
     agg = moved.agg(
         F.percentile_approx("diag_move_distance", qs, accuracy).alias("d"),
