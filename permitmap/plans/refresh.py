@@ -25,7 +25,8 @@ PUBLISHED_LAYERS = (
     "reg_station", "well_inventory", "well_permit",
 )
 
-# Lookup keys each published layer is clustered on when it is written.
+# Lookup keys each published layer is sorted on (within each file) and given
+# Bloom filters for when it is written.
 LAYER_KEYS: dict[str, list[str]] = {
     "erp_site": ["project_number"],
     "reg_station": ["fluwid"],
@@ -58,9 +59,10 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     layers["reg_station"] = build_reg_station(src)
     layers["well_inventory"] = build_well_inventory(src)
     layers["well_permit"] = build_well_permit(src)
-    layouts = {name: (lambda df, k=keys: layout.cluster_by_key(df, k)) for name, keys in LAYER_KEYS.items()}
+    layouts = {name: (lambda df, k=keys: layout.sort_within_files(df, k)) for name, keys in LAYER_KEYS.items()}
+    options = {name: layout.bloom_options(keys) for name, keys in LAYER_KEYS.items()}
     try:
-        return store.publish(layers, layouts)
+        return store.publish(layers, layouts, write_options=options)
     finally:
         if "subsets" in cache:
             cache["subsets"].unpersist()

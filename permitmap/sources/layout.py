@@ -21,6 +21,17 @@ def cluster_by_key(df: DataFrame, keys: list[str], partitions: int | None = None
     return parted.sortWithinPartitions(*cols)
 
 
+def sort_within_files(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort each output file by ``keys`` without moving rows between tasks.
+
+    Row-group statistics then cover narrow key ranges and, with Bloom filters
+    on the keys (:func:`bloom_options`), a key lookup skips the row groups and
+    files that cannot hold it. Unlike a range layout this needs no sampling pass
+    over the (possibly expensive) input and no extra shuffle.
+    """
+    return df.sortWithinPartitions(*[F.col(k) for k in keys])
+
+
 def with_grid_cells(df: DataFrame, x: str = "shape_x", y: str = "shape_y", cell: float = 1000.0,
                     cx: str = "cell_x", cy: str = "cell_y") -> DataFrame:
     """Add the grid cell of each point (NULL for unlocated rows)."""

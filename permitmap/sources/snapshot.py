@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +86,7 @@ class LayerStore:
         layouts: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
         run_id: str | None = None,
         write_options: dict[str, dict[str, str]] | None = None,
+        parallel: int = 4,
     ) -> str:
         """Write every layer of one run, then commit the run.
 
@@ -100,7 +102,7 @@ class LayerStore:
         def written(name: str) -> DataFrame:
             return self.spark.read.parquet(self.layer_path(run, name))
 
-        for name, value in layers.items():
+        def write(name: str, value) -> None:
             df = value(written) if callable(value) else value
             if name in layouts:
                 df = layouts[name](df)
@@ -108,6 +110,20 @@ class LayerStore:
             for k, v in (write_options or {}).get(name, {}).items():
                 writer = writer.option(k, v)
             writer.parquet(self.layer_path(run, name))
+
+        # Independent layers are written as concurrent Spark jobs sharing the
+        # executors; layers derived from written ones follow. Every write must
+        # finish before the first error is re-raised, so no job outlives the call.
+        plain = [(n, v) for n, v in layers.items() if not callable(v)]
+        derived = [(n, v) for n, v in layers.items() if callable(v)]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(plain)))) as pool:
+            futures = [pool.submit(write, n, v) for n, v in plain]
+            errors = [f.exception() for f in futures]
+        first = next((e for e in errors if e is not None), None)
+        if first is not None:
+            raise first
+        for name, value in derived:
+            write(name, value)
         out = self._fs.create(self._marker(run), False)
         out.write(bytearray(run.encode()))
         out.close()

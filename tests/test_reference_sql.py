@@ -4,7 +4,7 @@ on the regular tables and on the copy with NULLs, repeated rows and keys."""
 import pytest
 
 from compare import diff_results, duckdb_rows
-from permitmap.plans import coordinates, lineage, oracles, reports, stations, well_permits
+from permitmap.plans import coordinates, lineage, oracles, refresh, reports, stations, well_permits
 
 QUERIES = {
     "coordinate_routing": coordinates.coordinate_routing,
@@ -34,6 +34,9 @@ QUERIES = {
     "well_movement": well_permits.well_movement,
     "station_original_vs_current": coordinates.station_original_vs_current,
     "inventory_vs_station_position": coordinates.inventory_vs_station_position,
+    "diagnostic_status_counts": well_permits.diagnostic_status_counts,
+    "unlocated_station_report": stations.unlocated_station_report,
+    "legacy_routing_losses": refresh.legacy_routing_losses,
 }
 
 SQL = oracles.reference_sql()
