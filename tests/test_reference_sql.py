@@ -4,7 +4,7 @@ on the regular tables and on the copy with NULLs, repeated rows and keys."""
 import pytest
 
 from compare import diff_results, duckdb_rows
-from permitmap.plans import coordinates, lineage, oracles, refresh, reports, stations, well_permits
+from permitmap.plans import coordinates, erp, inventory, lineage, oracles, refresh, reports, stations, well_permits
 
 QUERIES = {
     "coordinate_routing": coordinates.coordinate_routing,
@@ -39,11 +39,30 @@ QUERIES = {
     "legacy_routing_losses": refresh.legacy_routing_losses,
 }
 
+# Layers whose object ids are arbitrary: compared on every other column.
+LAYERS = {
+    "erp_site_rows": erp.erp_site_refresh,
+    "reg_station_rows": stations.regulated_station_refresh,
+    "well_inventory_rows": inventory.well_inventory_refresh,
+    "well_permit_rows": well_permits.well_permit_refresh,
+}
+
 SQL = oracles.reference_sql()
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(SQL) == set(QUERIES)
+    assert set(SQL) == set(QUERIES) | set(LAYERS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LAYERS))
+def test_layer_rows_match_reference_sql(spark, data_root, folder, name):
+    location = f"{data_root}/{folder}"
+    df = LAYERS[name](spark, location).drop("objectid")
+    cols, expected = duckdb_rows(SQL[name], location)
+    assert cols == df.columns
+    problems = diff_results([tuple(r) for r in df.collect()], expected)
+    assert not problems, problems
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
