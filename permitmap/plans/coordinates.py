@@ -84,11 +84,19 @@ def station_original_vs_current(spark: SparkSession, location: str) -> DataFrame
     )
 
 
-def grid_cell_keys(spark: SparkSession, location: str, cell: float = 1000.0) -> DataFrame:
-    """The 1,000 m grid cell of every located station point."""
+def grid_cell_keys(spark: SparkSession, location: str, cell: float = 1000.0,
+                   store_root: str | None = None) -> DataFrame:
+    """Key every located station by its 1,000 m grid cell and publish the located
+    stations clustered by cell (each file then covers a compact block of cells,
+    so a spatial lookup opens few files); returns the keys read back."""
+    from permitmap.sources import layout
+    from permitmap.sources.snapshot import LayerStore
+
     df = route_stations(load_sources(spark, location)).where(F.col("route").isNotNull())
-    return df.select("stn_id", G.grid_cell("shape_x", cell).alias("cell_x"),
-                     G.grid_cell("shape_y", cell).alias("cell_y"))
+    points = layout.with_grid_cells(df.select("stn_id", "route", "shape_x", "shape_y"), cell=cell)
+    store = LayerStore(spark, store_root)
+    run = store.publish({"station_grid": layout.cluster_by_key(points, ["cell_x", "cell_y"])})
+    return store.read("station_grid", run).select("stn_id", "cell_x", "cell_y")
 
 
 def points_in_basins(spark: SparkSession, location: str) -> DataFrame:
