@@ -87,35 +87,38 @@ def first_station_per_project(links: DataFrame) -> DataFrame:
 HOT_KEY_ROWS = 2_000_000
 
 
-def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Equi-join on ``key`` where one key may hold a large share of ``big``.
-
-    Keys with more than ``hot_rows`` rows in ``big`` are hot. A hot key's rows in
-    ``big`` are spread over ``ceil(rows / hot_rows)`` salt values by a hash of
-    the whole row (stable if a task is re-run), and that key's rows in ``small``
-    are copied once per salt value; every other key joins as usual. So no task
-    receives more than about ``hot_rows`` rows of one key, whatever the skew.
-    Hot keys are found with a partially aggregated count; there are at most
-    ``rows(big) / hot_rows`` of them (five million at 10^13 rows), a proven bound
-    under which their table is broadcast. ``how`` is ``inner`` or ``left``
-    (``big`` preserved).
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+                   hot_side: str = "left", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Equi-join on ``key`` where one key may hold a large share of one side.
+
+    Keys with more than ``hot_rows`` rows on ``hot_side`` are hot. Their rows on
+    that side are spread over ``ceil(rows / hot_rows)`` salt values by a hash of
+    the whole row (stable if a task is re-run), and their rows on the other side
+    are copied once per salt value, so no task receives more than about
+    ``hot_rows`` rows of one key whatever the skew. Hot keys always have rows on
+    the hot side, so they are joined inner; every other key joins as ``how``
+    says (``inner`` or ``left``, the left side preserved). Hot keys are found with
+    a partially aggregated count; there are at most ``rows / hot_rows`` of them
+    (five million at 10^13 rows), a proven bound under which their table is
+    broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    hot = (
+    big, other = (left, right) if hot_side == "left" else (right, left)
+    hot = F.broadcast(
         big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > F.lit(hot_rows))
         .select(key, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
     )
-    hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    big_s = big.join(hot, key, "left").withColumn(
-        "__salt", F.when(F.col("__fan").isNotNull(), F.pmod(row_hash, F.col("__fan"))).otherwise(F.lit(0)))
-    small_s = small.join(hot, key, "left").withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__fan").isNotNull(), F.sequence(F.lit(0), F.col("__fan") - 1))
-                  .otherwise(F.array(F.lit(0)))),
-    )
-    joined = big_s.drop("__fan").join(small_s.drop("__fan"), [key, "__salt"], how)
-    return joined.drop("__salt")
+    big_hot = big.join(hot, key).withColumn("__salt", F.pmod(row_hash, F.col("__fan"))).drop("__fan")
+    other_hot = other.join(hot, key).withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.col("__fan") - 1))).drop("__fan")
+    if hot_side == "left":
+        hot_part = big_hot.join(other_hot, [key, "__salt"]).drop("__salt")
+    else:
+        hot_part = other_hot.join(big_hot, [key, "__salt"]).drop("__salt")
+    cold_left = left.join(hot, key, "left_anti")
+    cold_right = right.join(hot, key, "left_anti")
+    cold_part = cold_left.join(cold_right, key, how)
+    return cold_part.unionByName(hot_part.select(*cold_part.columns))

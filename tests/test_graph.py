@@ -43,3 +43,8 @@ def test_skew_safe_join_matches_plain_join(spark):
         got = sorted((tuple(r) for r in skew_safe_join(big, small, "k", how, hot_rows=100).collect()), key=repr)
         want = sorted((tuple(r) for r in big.join(small, "k", how).collect()), key=repr)
         assert got == want
+        # the hot key on the right side, the left side preserved
+        got = sorted((tuple(r) for r in skew_safe_join(small, big, "k", how, hot_side="right",
+                                                         hot_rows=100).collect()), key=repr)
+        want = sorted((tuple(r) for r in small.join(big, "k", how).collect()), key=repr)
+        assert got == want
