@@ -74,3 +74,15 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     assert cols == df.columns
     problems = diff_results([tuple(r) for r in df.collect()], expected)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("name", ["erp_site_rows", "reg_station_rows"])
+def test_layers_with_salted_hot_keys_match_reference_sql(spark, data_root, monkeypatch, name):
+    """With a tiny hot-key threshold the salted join paths carry real rows."""
+    from permitmap.operators import relational
+
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
+    location = f"{data_root}/sf0.01"
+    df = LAYERS[name](spark, location).drop("objectid")
+    cols, expected = duckdb_rows(SQL[name], location)
+    assert not diff_results([tuple(r) for r in df.collect()], expected)
