@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from permitmap.functions.codes import with_permit_number_parts
 from permitmap.operators.cleanse import SENTINEL_FLOOR
 from permitmap.operators.graph import connected_components
+from permitmap.operators.relational import skew_safe_join
 from permitmap.sources import layers as L
 from permitmap.sources.tables import Sources, load_sources
 
@@ -143,7 +144,8 @@ def build_related_permit_groups(src: Sources) -> DataFrame:
     labelled = proj.select("cur_id").join(comps.withColumnRenamed("node", "cur_id"), "cur_id", "left").select(
         "cur_id", F.coalesce("component", "cur_id").alias("group_id"))
     sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, "group_id").select("cur_id", "group_id", "group_size")
+    # one family may hold a large share of all projects
+    return skew_safe_join(labelled, sizes, "group_id").select("cur_id", "group_id", "group_size")
 
 
 def related_permit_groups(spark: SparkSession, location: str) -> DataFrame:
