@@ -3,6 +3,7 @@ what the original routing loses, and write layers in lookup-friendly layouts."""
 
 from __future__ import annotations
 
+import threading
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -45,12 +46,17 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     """
     layers: dict = {"erp_site": build_erp_site(src)}
     cache: dict = {}
+    lock = threading.Lock()
 
     def subset(key: str):
         def make(written):
-            if "subsets" not in cache:
-                # de-duplicated once for all four subsets; kept on executors (spilling to disk)
-                cache["subsets"] = build_erp_subsets(written("erp_site")).persist(StorageLevel.MEMORY_AND_DISK)
+            with lock:
+                if "subsets" not in cache:
+                    # de-duplicated once for all four subsets and kept on the
+                    # executors (spilling to disk) while the four are written
+                    subsets = build_erp_subsets(written("erp_site")).persist(StorageLevel.MEMORY_AND_DISK)
+                    subsets.count()
+                    cache["subsets"] = subsets
             return cache["subsets"].where(F.col("layer") == key).drop("layer")
         return make
 

@@ -116,14 +116,15 @@ class LayerStore:
         # finish before the first error is re-raised, so no job outlives the call.
         plain = [(n, v) for n, v in layers.items() if not callable(v)]
         derived = [(n, v) for n, v in layers.items() if callable(v)]
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(plain)))) as pool:
-            futures = [pool.submit(write, n, v) for n, v in plain]
-            errors = [f.exception() for f in futures]
-        first = next((e for e in errors if e is not None), None)
-        if first is not None:
-            raise first
-        for name, value in derived:
-            write(name, value)
+        for group in (plain, derived):
+            if not group:
+                continue
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(group)))) as pool:
+                futures = [pool.submit(write, n, v) for n, v in group]
+                errors = [f.exception() for f in futures]
+            first = next((e for e in errors if e is not None), None)
+            if first is not None:
+                raise first
         out = self._fs.create(self._marker(run), False)
         out.write(bytearray(run.encode()))
         out.close()
