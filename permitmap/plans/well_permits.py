@@ -432,3 +432,9 @@ def upsert_well_permits(src: Sources, store, layer: str = "well_permit_by_permit
     merged = merge_by_key(store.read(layer), current, "cur_id")
     run = store.publish({layer: merged})
     return store.read(layer, run)
+
+
+def append_attributes(lines: DataFrame, diag: DataFrame) -> DataFrame:
+    """Copy every non-spatial diagnostic column onto the movement lines by row id
+    (one left join, in place of a per-row lookup)."""
+    return lines.join(export_attributes(diag), "row_id", "left")
