@@ -44,6 +44,7 @@ QUERIES = {
 LAYERS = {
     "erp_site_rows": erp.erp_site_refresh,
     "erp_subset_rows": erp.erp_subset_layers,
+    "basin_erp_site_rows": erp.basin_erp_sites,
     "reg_station_rows": stations.regulated_station_refresh,
     "well_inventory_rows": inventory.well_inventory_refresh,
     "well_permit_rows": well_permits.well_permit_refresh,
