@@ -88,7 +88,8 @@ HOT_KEY_ROWS = 2_000_000
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                   hot_side: str = "left", hot_rows: int | None = None) -> DataFrame:
+                   hot_side: str = "left", hot_rows: int | None = None,
+                   counts_from: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` where one key may hold a large share of one side.
 
     Keys with more than ``hot_rows`` rows on ``hot_side`` are hot. Their rows on
@@ -100,14 +101,18 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     says (``inner`` or ``left``, the left side preserved). Hot keys are found with
     a partially aggregated count; there are at most ``rows / hot_rows`` of them
     (five million at 10^13 rows), a proven bound under which their table is
-    broadcast. ``hot_rows`` defaults to :data:`HOT_KEY_ROWS`.
+    broadcast. ``hot_rows`` defaults to :data:`HOT_KEY_ROWS`. ``counts_from``
+    names a cheaper frame with the same keys (e.g. the raw table before its
+    labels are decoded) to count them from; counting more rows than the hot
+    side holds only adds salt values.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     big, other = (left, right) if hot_side == "left" else (right, left)
+    counted = counts_from if counts_from is not None else big
     hot = F.broadcast(
-        big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        counted.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > F.lit(hot_rows))
         .select(key, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
     )
