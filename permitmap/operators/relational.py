@@ -117,7 +117,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
         .select(key, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
     )
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    big_hot = big.join(hot, key).withColumn("__salt", F.pmod(row_hash, F.col("__fan"))).drop("__fan")
+    big_hot = big.join(hot, key).withColumn("__salt", F.pmod(row_hash, F.col("__fan")).cast("int")).drop("__fan")
     other_hot = other.join(hot, key).withColumn(
         "__salt", F.explode(F.sequence(F.lit(0), F.col("__fan") - 1))).drop("__fan")
     if hot_side == "left":
