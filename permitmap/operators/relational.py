@@ -42,8 +42,9 @@ class CodeBook:
         """Add one decoded column per entry: ``{code column: output column}``.
 
         Each entry is a left join against the broadcast dictionary, so rows never
-        multiply (``tp_id`` is unique) and no shuffle is added. Every join uses
-        the same dictionary plan, so Spark broadcasts it once and reuses it.
+        multiply (``tp_id`` is unique) and no shuffle is added. The joins read
+        the same dictionary plan, so lookups of the same label column share one
+        broadcast.
         """
         entries = [(c, o, "tp_dsc") for c, o in (labels or {}).items()]
         entries += [(c, o, "alias_tp_dsc") for c, o in (aliases or {}).items()]
