@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permitmap.operators.relational import skew_safe_join
+
 SOURCE, TARGET, DERIVED = "source", "target", "derived"
 NODE_COLUMNS = ("col_id", "owner_name", "table_name", "column_name", "description", "comments")
 NAME_PARTS = ("owner_name", "table_name", "column_name", "description", "comments")
@@ -66,7 +68,9 @@ def end_to_end(cols: DataFrame, maps: DataFrame) -> DataFrame:
     hop2 = maps.alias("m2").join(der, F.col("m2.to_id") == F.col("d.col_id")).select(
         F.col("m2.from_id").alias("target_col_id"), F.col("d.col_id").alias("derived_col_id"),
         full_name("d").alias("derived_name")).join(tgt2, "target_col_id", "left_semi")
-    return hop1.join(hop2, "target_col_id").select(
+    # every pair through a target column is part of the answer; a target column
+    # with very many sources has them salted over several tasks
+    return skew_safe_join(hop1, hop2, "target_col_id").select(
         "source_col_id", "target_col_id", "derived_col_id", "source_name", "target_name", "derived_name")
 
 
