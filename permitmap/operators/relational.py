@@ -88,10 +88,11 @@ def first_station_per_project(links: DataFrame) -> DataFrame:
 HOT_KEY_ROWS = 2_000_000
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner",
                    hot_side: str = "left", hot_rows: int | None = None,
                    counts_from: DataFrame | None = None) -> DataFrame:
-    """Equi-join on ``key`` where one key may hold a large share of one side.
+    """Equi-join on ``key`` (a column or a list of columns) where one key may hold
+    a large share of one side.
 
     Keys with more than ``hot_rows`` rows on ``hot_side`` are hot. Their rows on
     that side are spread over ``ceil(rows / hot_rows)`` salt values by a hash of
@@ -110,22 +111,23 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    keys = [key] if isinstance(key, str) else list(key)
     big, other = (left, right) if hot_side == "left" else (right, left)
     counted = counts_from if counts_from is not None else big
     hot = F.broadcast(
-        counted.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > F.lit(hot_rows))
-        .select(key, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
+        .select(*keys, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
     )
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    big_hot = big.join(hot, key).withColumn("__salt", F.pmod(row_hash, F.col("__fan")).cast("int")).drop("__fan")
-    other_hot = other.join(hot, key).withColumn(
+    big_hot = big.join(hot, keys).withColumn("__salt", F.pmod(row_hash, F.col("__fan")).cast("int")).drop("__fan")
+    other_hot = other.join(hot, keys).withColumn(
         "__salt", F.explode(F.sequence(F.lit(0), F.col("__fan") - 1))).drop("__fan")
     if hot_side == "left":
-        hot_part = big_hot.join(other_hot, [key, "__salt"]).drop("__salt")
+        hot_part = big_hot.join(other_hot, [*keys, "__salt"]).drop("__salt")
     else:
-        hot_part = other_hot.join(big_hot, [key, "__salt"]).drop("__salt")
-    cold_left = left.join(hot, key, "left_anti")
-    cold_right = right.join(hot, key, "left_anti")
-    cold_part = cold_left.join(cold_right, key, how)
+        hot_part = other_hot.join(big_hot, [*keys, "__salt"]).drop("__salt")
+    cold_left = left.join(hot, keys, "left_anti")
+    cold_right = right.join(hot, keys, "left_anti")
+    cold_part = cold_left.join(cold_right, keys, how)
     return cold_part.unionByName(hot_part.select(*cold_part.columns))

@@ -28,6 +28,7 @@ from permitmap.functions import geometry as G
 from permitmap.functions.codes import flag_sql, location_method_sql
 from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
+from permitmap.operators.relational import skew_safe_join
 from permitmap.operators.spatial import locate, to_degrees
 from permitmap.sources.checkpoints import materialize
 from permitmap.sources.layers import WELL_PERMIT, conform
@@ -201,8 +202,11 @@ def completion_reports(src: Sources) -> DataFrame:
 
 
 def permit_rows(projects: DataFrame, src: Sources) -> DataFrame:
-    """Fan projects out to one row per completion report of the first station."""
-    return projects.join(completion_reports(src), ["cur_id", "stn_id"], "left")
+    """Fan projects out to one row per completion report of the first station;
+    a project with a very large number of reports is salted over several tasks."""
+    reports = completion_reports(src)
+    return skew_safe_join(projects, reports, ["cur_id", "stn_id"], "left", hot_side="right",
+                          counts_from=reports.select("cur_id", "stn_id"))
 
 
 def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False,

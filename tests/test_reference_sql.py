@@ -89,3 +89,13 @@ def test_layers_with_salted_hot_keys_match_reference_sql(spark, data_root, monke
     df = LAYERS[name](spark, location).drop("objectid")
     cols, expected = duckdb_rows(SQL[name], location)
     assert not diff_results([tuple(r) for r in df.collect()], expected)
+
+
+def test_well_permits_with_salted_reports_match_reference_sql(spark, data_root, monkeypatch):
+    from permitmap.operators import relational
+
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 1)
+    location = f"{data_root}/sf0.01"
+    df = LAYERS["well_permit_rows"](spark, location).drop("objectid")
+    cols, expected = duckdb_rows(SQL["well_permit_rows"], location)
+    assert not diff_results([tuple(r) for r in df.collect()], expected)
