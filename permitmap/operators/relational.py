@@ -98,15 +98,17 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str | list[str], how:
     that side are spread over ``ceil(rows / hot_rows)`` salt values by a hash of
     the whole row (stable if a task is re-run), and their rows on the other side
     are copied once per salt value, so no task receives more than about
-    ``hot_rows`` rows of one key whatever the skew. Hot keys always have rows on
-    the hot side, so they are joined inner; every other key joins as ``how``
-    says (``inner`` or ``left``, the left side preserved). Hot keys are found with
-    a partially aggregated count; there are at most ``rows / hot_rows`` of them
-    (five million at 10^13 rows), a proven bound under which their table is
-    broadcast. ``hot_rows`` defaults to :data:`HOT_KEY_ROWS`. ``counts_from``
-    names a cheaper frame with the same keys (e.g. the raw table before its
-    labels are decoded) to count them from; counting more rows than the hot
-    side holds only adds salt values.
+    ``hot_rows`` rows of one key whatever the skew. Everything happens in one
+    join: other keys carry salt 0. With ``how="left"`` and the hot side on the
+    right, a copy that meets an empty salt slice is dropped (a hot key always has
+    rows on the hot side, so no genuine unmatched row is lost).
+
+    Hot keys are found with a partially aggregated count; there are at most
+    ``rows / hot_rows`` of them (five million at 10^13 rows), a proven bound
+    under which their table is broadcast. ``hot_rows`` defaults to
+    :data:`HOT_KEY_ROWS`. ``counts_from`` names a cheaper frame with the same
+    keys (e.g. the raw table before its labels are decoded) to count them from;
+    counting more rows than the hot side holds only adds salt values.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
@@ -120,14 +122,19 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str | list[str], how:
         .select(*keys, F.ceil(F.col("__n") / F.lit(float(hot_rows))).cast("int").alias("__fan"))
     )
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
-    big_hot = big.join(hot, keys).withColumn("__salt", F.pmod(row_hash, F.col("__fan")).cast("int")).drop("__fan")
-    other_hot = other.join(hot, keys).withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0), F.col("__fan") - 1))).drop("__fan")
-    if hot_side == "left":
-        hot_part = big_hot.join(other_hot, [*keys, "__salt"]).drop("__salt")
-    else:
-        hot_part = other_hot.join(big_hot, [*keys, "__salt"]).drop("__salt")
-    cold_left = left.join(hot, keys, "left_anti")
-    cold_right = right.join(hot, keys, "left_anti")
-    cold_part = cold_left.join(cold_right, keys, how)
-    return cold_part.unionByName(hot_part.select(*cold_part.columns))
+    big_s = (
+        big.join(hot, keys, "left")
+        .withColumn("__salt", F.coalesce(F.pmod(row_hash, F.col("__fan")), F.lit(0)).cast("int"))
+        .withColumn("__m", F.lit(True))
+        .drop("__fan")
+    )
+    other_s = other.join(hot, keys, "left").withColumn(
+        "__salt",
+        F.explode(F.when(F.col("__fan").isNotNull(), F.sequence(F.lit(0), F.col("__fan") - 1))
+                  .otherwise(F.array(F.lit(0)))),
+    )
+    l_side, r_side = (big_s, other_s) if hot_side == "left" else (other_s, big_s)
+    joined = l_side.join(r_side, [*keys, "__salt"], how)
+    if how == "left":
+        joined = joined.where(F.col("__fan").isNull() | F.col("__m").isNotNull())
+    return joined.drop("__salt", "__fan", "__m")
