@@ -15,6 +15,9 @@ SOURCE_TABLES = (
 
 def duckdb_rows(sql: str, location: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    # one thread: a multi-threaded dictionary cache in some DuckDB builds fails
+    # intermittently on the wider reference queries
+    con.execute("SET threads = 1")
     for t in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
     cur = con.execute(sql)
