@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitmap.llm.texts import load, shingle_hashes
+from permitmap.llm.texts import load, shingle_hashes, with_ranges
 
 SHINGLE_WORDS = 5
 # One shingle hash in eight is kept.
@@ -83,12 +82,8 @@ def in_order(docs: DataFrame, key: str, partitions: int) -> DataFrame:
     key come first; equal keys are ordered by a hash of their text. Only range
     limits and one key per range pass through the driver.
     """
-    cuts = sorted(set(docs.approxQuantile(key, [i / partitions for i in range(1, partitions)], 0.1 / partitions)))
-    number = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
-    ranged = docs.select(key, "text", number.alias("__number"))
-    splits = [float("-inf"), *cuts, float("inf")] if cuts else [float("-inf"), 0.0, float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="__number", outputCol="__range").transform(ranged)
-    ranged = ranged.withColumn("__range", F.col("__range").cast("int")).withColumn("__rank", F.struct(key, F.xxhash64("text")))
+    ranged, ranges = with_ranges(docs.select(key, "text"), key, partitions, "__range")
+    ranged = ranged.withColumn("__rank", F.struct(key, F.xxhash64("text")))
     firsts = sorted(((r["__range"], r["first"]) for r in ranged.groupBy("__range").agg(F.min("__rank").alias("first")).collect()))
     places = [n for n, _ in firsts]
     before = dict(zip(places, [places[-1], *places[:-1]], strict=True)) if places else {}
@@ -101,7 +96,7 @@ def in_order(docs: DataFrame, key: str, partitions: int) -> DataFrame:
     both = F.concat(copies, F.array(F.struct(F.col("__before").alias("place"), F.lit(True).alias("follows"))))
     dealt = ranged.join(starts, "__range").select(key, "text", "__rank", F.explode(F.when(is_first, both).otherwise(copies)).alias("__to"))
     return (dealt.select(key, "text", "__rank", F.col("__to.place").alias("place"), F.col("__to.follows").alias("follows"))
-            .repartitionById(len(splits) - 1, "place").sortWithinPartitions("follows", "__rank").select(key, "text", "follows"))
+            .repartitionById(ranges, "place").sortWithinPartitions("follows", "__rank").select(key, "text", "follows"))
 
 
 def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:

@@ -9,7 +9,9 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from permitmap.sources.checkpoints import checkpoint_dir
 
@@ -36,6 +38,15 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ranges(df: DataFrame, key: str, partitions: int, out: str) -> tuple[DataFrame, int]:
+    """``df`` with the number (``out``) of the ascending range of ``key`` each row is in,
+    and how many ranges there are. Null keys are in the first one."""
+    cuts = sorted(set(df.approxQuantile(key, [i / partitions for i in range(1, partitions)], 0.1 / partitions))) or [0.0]
+    numbered = df.withColumn("__number", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
+    ranged = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="__number", outputCol="__range").transform(numbered)
+    return ranged.withColumn(out, F.col("__range").cast("int")).drop("__number", *({"__range"} - {out})), len(cuts) + 1
+
+
 def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in pieces of at most ``rows`` rows."""
     for start in range(0, batch.num_rows, rows):
