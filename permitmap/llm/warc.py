@@ -27,6 +27,8 @@ ARCHIVE_BYTES = 1 << 30
 # Records with at most this gap between them are read together, up to RANGE_BYTES.
 GAP_BYTES = 1 << 16
 RANGE_BYTES = 1 << 23
+# Compressed bytes that one task reads.
+TASK_BYTES = 1 << 26
 
 INDEX_SCHEMA = ("page_id bigint, url string, archive string, offset bigint, length bigint, "
                 "payload_digest string, record_type string, refers_to bigint")
@@ -151,7 +153,10 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                         data = archive.read_at(sum(group[-1]) - first, first)
                         yield arrow_batch([parse(zlib.decompress(data[o - first:o - first + n], 31)) for o, n in group], RECORD_SCHEMA)
 
-    places = selected.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Tasks by the bytes they will fetch; the index rows themselves are few.
+    places = selected.select("archive", "offset", "length")
+    tasks = max(selected.sparkSession.sparkContext.defaultParallelism, (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)
+    places = places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     records = stored(places.mapInArrow(read, RECORD_SCHEMA), "records")
     responses = (records.where("record_type = 'response'").groupBy("page_id", "payload_digest").agg(F.max("payload_bytes").alias("full"))
                  .selectExpr("page_id AS refers_to", "payload_digest", "full"))
