@@ -124,7 +124,7 @@ def dealt(values: np.ndarray, to: np.ndarray, part: int) -> Iterator[tuple[int,
     """``values`` grouped by the partition they go to."""
     order = np.argsort(to, kind="stable")
     names, first = np.unique(to[order], return_index=True)
-    for name, some in zip(names.tolist(), np.split(values[order], first[1:]), strict=True):
+    for name, some in zip(names.tolist(), np.split(values[order], first[1:]), strict=len(names) > 0):
         yield name, part, zlib.compress(some.tobytes(), 1) if values.dtype == ENTRY else some.tobytes()
 
 
