@@ -111,25 +111,35 @@ def with_projected(
     NULL degrees give NULL metres.
     """
     t, dl, xi, eta = (_tmp("fwd", s) for s in ("t", "dl", "xi", "eta"))
-    e = _d(tm.e)
-    sphi = f"sin(radians({_q(lat)}))"
-    df = df.withColumns({
-        t: F.expr(f"sinh(atanh({sphi}) - {e} * atanh({e} * {sphi}))"),
-        dl: F.expr(f"radians({_q(lon)} - ({_d(tm.lon0)}))"),
-    })
-    df = df.withColumns({
-        xi: F.expr(f"atan2({_q(t)}, cos({_q(dl)}))"),
-        eta: F.expr(f"atanh(sin({_q(dl)}) / sqrt(1.0D + {_q(t)} * {_q(t)}))"),
-    })
-    sx = _series(tm.alpha, f"cos({{k}} * {_q(xi)}) * sinh({{k}} * {_q(eta)})")
-    sy = _series(tm.alpha, f"sin({{k}} * {_q(xi)}) * cosh({{k}} * {_q(eta)})")
-    df = df.withColumns({
-        x_out: F.expr(f"{_d(tm.false_easting)} + {_d(tm.radius)} * ({_q(eta)} + {sx})"),
-        y_out: F.expr(f"{_d(tm.false_northing)} + {_d(tm.radius)} * ({_q(xi)} + {sy})"),
-    })
+    first, second, third = forward_steps(_q(lon), _q(lat), *map(_q, (t, dl, xi, eta)), tm)
+    df = df.withColumns({t: F.expr(first[0]), dl: F.expr(first[1])})
+    df = df.withColumns({xi: F.expr(second[0]), eta: F.expr(second[1])})
+    df = df.withColumns({x_out: F.expr(third[0]), y_out: F.expr(third[1])})
     return df.drop(t, dl, xi, eta)
 
 
+def forward_steps(lon: str, lat: str, t: str, dl: str, xi: str, eta: str,
+                  tm: TransverseMercator = UTM16N) -> list[tuple[str, str]]:
+    """The projection as three pairs of SQL expressions: ``t`` and ``dl`` from
+    degrees, ``xi`` and ``eta`` from those, then metres."""
+    e, sphi = _d(tm.e), f"sin(radians({lat}))"
+    sx = _series(tm.alpha, f"cos({{k}} * {xi}) * sinh({{k}} * {eta})")
+    sy = _series(tm.alpha, f"sin({{k}} * {xi}) * cosh({{k}} * {eta})")
+    return [
+        (f"sinh(atanh({sphi}) - {e} * atanh({e} * {sphi}))", f"radians({lon} - ({_d(tm.lon0)}))"),
+        (f"atan2({t}, cos({dl}))", f"atanh(sin({dl}) / sqrt(1.0D + {t} * {t}))"),
+        (f"{_d(tm.false_easting)} + {_d(tm.radius)} * ({eta} + {sx})",
+         f"{_d(tm.false_northing)} + {_d(tm.radius)} * ({xi} + {sy})"),
+    ]
+
+
+def projected_points(points: str) -> str:
+    """SQL for an array of ``(x, y)`` metres from an array of ``(lon, lat)`` degrees."""
+    for a, b in zip(forward_steps("p.lon", "p.lat", "p.t", "p.dl", "p.xi", "p.eta"), (("t", "dl"), ("xi", "eta"), ("x", "y"))):
+        points = f"transform({points}, p -> struct({a[0]} AS {b[0]}, {a[1]} AS {b[1]}))"
+    return points
+
+
 def with_unprojected(
     df: DataFrame,
     x: str,

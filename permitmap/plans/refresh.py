@@ -3,21 +3,18 @@ what the original routing loses, and write layers in lookup-friendly layouts."""
 
 from __future__ import annotations
 
-import threading
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitmap.functions import coords as C
 from permitmap.operators.ids import assign_row_ids
-from permitmap.plans.erp import build_erp_site, build_erp_subsets, erp_site_rows, legacy_losses
+from permitmap.plans.erp import erp_layers, erp_site_rows, legacy_losses
 from permitmap.plans.inventory import build_well_inventory
 from permitmap.plans.stations import build_reg_station, distinct_station_rows
 from permitmap.plans.well_permits import build_well_permit, permit_projects
 from permitmap.sources import layout
-from permitmap.sources.layers import ERP_SUBSETS
 from permitmap.sources.snapshot import LayerStore
 from permitmap.sources.tables import Sources, load_sources
 
@@ -44,34 +41,15 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     against its declared widths while it is written; any failure leaves the run
     uncommitted and the previous snapshot current.
     """
-    layers: dict = {"erp_site": build_erp_site(src)}
-    cache: dict = {}
-    lock = threading.Lock()
-
-    def subset(key: str):
-        def make(written):
-            with lock:
-                if "subsets" not in cache:
-                    # de-duplicated once for all four subsets and kept on the
-                    # executors (spilling to disk) while the four are written
-                    subsets = build_erp_subsets(written("erp_site")).persist(StorageLevel.MEMORY_AND_DISK)
-                    subsets.count()
-                    cache["subsets"] = subsets
-            return cache["subsets"].where(F.col("layer") == key).drop("layer")
-        return make
-
-    for key in ERP_SUBSETS:
-        layers[f"erp_{key}"] = subset(key)
-    layers["reg_station"] = build_reg_station(src)
-    layers["well_inventory"] = build_well_inventory(src)
-    layers["well_permit"] = build_well_permit(src)
+    layers = {
+        **erp_layers(src),
+        "reg_station": build_reg_station(src),
+        "well_inventory": build_well_inventory(src),
+        "well_permit": build_well_permit(src),
+    }
     layouts = {name: (lambda df, k=keys: layout.sort_within_files(df, k)) for name, keys in LAYER_KEYS.items()}
     options = {name: layout.bloom_options(keys) for name, keys in LAYER_KEYS.items()}
-    try:
-        return store.publish(layers, layouts, write_options=options)
-    finally:
-        if "subsets" in cache:
-            cache["subsets"].unpersist()
+    return store.publish(layers, layouts, write_options=options)
 
 
 def layer_counts(store: LayerStore, run_id: str) -> DataFrame:

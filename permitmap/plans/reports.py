@@ -86,25 +86,22 @@ def sentinel_dates_report(spark: SparkSession, location: str) -> DataFrame:
 def build_width_violations(src: Sources) -> DataFrame:
     """Every (layer row, text column) whose value is wider than the layer declares.
 
-    The layers are built exactly as a refresh builds them, minus the failing
-    width check, and every text value is measured against its declared width.
+    The layers are built as a refresh builds them, but without the checks that fail
+    it. Rows are named by project number, station, inventory or permit number. The ERP
+    subsets repeat columns of the master, so its report covers them.
     """
-    from permitmap.plans.erp import build_erp_site, build_erp_subsets
+    from permitmap.plans.erp import build_erp_site
     from permitmap.plans.inventory import build_well_inventory
     from permitmap.plans.stations import build_reg_station
     from permitmap.plans.well_permits import build_well_permit
 
-    master = build_erp_site(src, check_widths=False)
-    subsets = build_erp_subsets(master)
     reports = [
-        L.width_violations(master, L.ERP_SITE),
-        L.width_violations(build_reg_station(src, check_widths=False), L.REG_STATION),
-        L.width_violations(build_well_inventory(src, check_widths=False), L.WELL_INVENTORY),
-        L.width_violations(build_well_permit(src, check_widths=False), L.WELL_PERMIT),
+        L.width_violations(build_erp_site(src, check_widths=False), L.ERP_SITE, "project_number"),
+        L.width_violations(build_reg_station(src, check_widths=False), L.REG_STATION, "station_id"),
+        L.width_violations(build_well_inventory(src, check_widths=False), L.WELL_INVENTORY, "wi_id"),
+        L.width_violations(build_well_permit(src, check_widths=False), L.WELL_PERMIT, "permit_number"),
     ]
-    for key, spec in L.ERP_SUBSET_LAYERS.items():
-        reports.append(L.width_violations(subsets.where(F.col("layer") == key), spec))
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, reports).distinct()
 
 
 def width_violations(spark: SparkSession, location: str) -> DataFrame:

@@ -20,18 +20,22 @@ multiply rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitmap.functions import coords as C
 from permitmap.functions import geometry as G
 from permitmap.functions.codes import flag_sql, location_method_sql
+from permitmap.functions.projection import projected_points
 from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
 from permitmap.operators.relational import skew_safe_join
 from permitmap.operators.spatial import locate, to_degrees
 from permitmap.sources.checkpoints import materialize
 from permitmap.sources.layers import WELL_PERMIT, conform
+from permitmap.sources.snapshot import replace_layers
 from permitmap.sources.tables import Sources, load_sources
 
 WELL_RULE_ID = 498
@@ -220,9 +224,9 @@ def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = Fa
     return conform(rows, WELL_PERMIT, check_widths, extra=("cur_id",) if keep_cur_id else ())
 
 
-def well_permit_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """Rebuild the well permit layer."""
-    return build_well_permit(load_sources(spark, location))
+def well_permit_refresh(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild and publish the well permit layer; returns it as published."""
+    return replace_layers(spark, {"well_permit": build_well_permit(load_sources(spark, location))}, store_root)["well_permit"]
 
 
 def well_permit_refresh_legacy(spark: SparkSession, location: str) -> DataFrame:
@@ -338,54 +342,29 @@ def export_attributes(diag: DataFrame) -> DataFrame:
                      "diag_shape_salvage_x", "diag_shape_salvage_y")
 
 
-def build_movement_lines(segments: DataFrame, spacing_m: float = 1000.0, max_vertices: int = 64) -> DataFrame:
+def build_movement_lines(segments: DataFrame, spacing_m: float = 1000.0) -> DataFrame:
     """A line per movement segment following the geodesic from old to new.
 
-    Interior vertices are spaced at most ``spacing_m`` apart (at most
-    ``max_vertices`` in all) along the great circle between the end points'
-    NAD83 positions - a spherical approximation of the ellipsoidal geodesic,
-    below a millimetre off at these lengths - and projected back to UTM 16N;
-    the end points are the exact segment ends. Every group collected is one
-    line's bounded vertex list.
+    Interior vertices lie about ``spacing_m`` apart on the great circle between the
+    end points' NAD83 positions - a spherical approximation of the ellipsoidal
+    geodesic - and are projected back to UTM 16N; the end points are the exact
+    segment ends. The UTM envelope bounds a segment's length, and so the vertices
+    that a row builds in place.
     """
     seg = to_degrees(segments, "x_old", "y_old", "__lon0", "__lat0", decimals=None)
     seg = to_degrees(seg, "x_new", "y_new", "__lon1", "__lat1", decimals=None)
-    seg = seg.withColumn(
-        "__n",
-        F.expr(f"CAST(least({max_vertices - 1}, greatest(1, ceil(hypot(x_new - x_old, y_new - y_old) "
-               f"/ {spacing_m!r}D))) AS INT)"))
-    pts = seg.selectExpr("*", "posexplode(sequence(0, __n)) AS (__k, __k2)").drop("__k2")
-    # unit vectors of both ends and the angle between them
-    pts = pts.withColumns({
-        "__f": F.expr("CAST(__k AS DOUBLE) / __n"),
-        "__p0": F.expr("array(cos(radians(__lat0)) * cos(radians(__lon0)), "
-                       "cos(radians(__lat0)) * sin(radians(__lon0)), sin(radians(__lat0)))"),
-        "__p1": F.expr("array(cos(radians(__lat1)) * cos(radians(__lon1)), "
-                       "cos(radians(__lat1)) * sin(radians(__lon1)), sin(radians(__lat1)))"),
-    })
-    pts = pts.withColumn("__w", F.expr(
-        "atan2(sqrt(pow(__p0[1]*__p1[2]-__p0[2]*__p1[1], 2) + pow(__p0[2]*__p1[0]-__p0[0]*__p1[2], 2) "
-        "+ pow(__p0[0]*__p1[1]-__p0[1]*__p1[0], 2)), __p0[0]*__p1[0]+__p0[1]*__p1[1]+__p0[2]*__p1[2])"))
-    pts = pts.withColumns({
-        "__a": F.expr("sin((1 - __f) * __w) / sin(__w)"),
-        "__b": F.expr("sin(__f * __w) / sin(__w)"),
+    unit = "array(cos(radians({0})) * cos(radians({1})), cos(radians({0})) * sin(radians({1})), sin(radians({0})))"
+    seg = seg.withColumns({
+        "__n": F.expr(f"CAST(greatest(1, ceil(hypot(x_new - x_old, y_new - y_old) / {spacing_m!r}D)) AS INT)"),
+        "__p0": F.expr(unit.format("__lat0", "__lon0")),
+        "__p1": F.expr(unit.format("__lat1", "__lon1")),
     })
-    pts = pts.withColumn("__v", F.expr("zip_with(__p0, __p1, (u, v) -> __a * u + __b * v)"))
-    pts = pts.withColumns({
-        "__lat": F.expr("degrees(atan2(__v[2], hypot(__v[0], __v[1])))"),
-        "__lon": F.expr("degrees(atan2(__v[1], __v[0]))"),
-    })
-    from permitmap.functions.projection import with_projected
-
-    pts = with_projected(pts, "__lon", "__lat", "__x", "__y")
-    pts = pts.selectExpr(
-        "row_id", "__k AS k",
-        "CASE WHEN __k = 0 THEN x_old WHEN __k = __n THEN x_new ELSE __x END AS x",
-        "CASE WHEN __k = 0 THEN y_old WHEN __k = __n THEN y_new ELSE __y END AS y",
-    )
-    return pts.groupBy("row_id").agg(
-        F.expr("transform(array_sort(collect_list(struct(k, x, y))), p -> struct(p.x AS x, p.y AS y))").alias("line"),
-    ).withColumn("vertex_count", F.size("line"))
+    # Points of the chord between both ends, seen from the centre, lie on the great circle.
+    chord = "transform(slice(sequence(0, __n), 2, __n - 1), k -> zip_with(__p0, __p1, (u, v) -> u + (v - u) * k / __n))"
+    degrees = (f"transform({chord}, v -> struct(degrees(atan2(v[1], v[0])) AS lon, "
+               "degrees(atan2(v[2], hypot(v[0], v[1]))) AS lat))")
+    line = f"concat(array(struct(x_old AS x, y_old AS y)), {projected_points(degrees)}, array(struct(x_new AS x, y_new AS y)))"
+    return seg.select("row_id", F.expr(line).alias("line"), (F.col("__n") + 1).alias("vertex_count"))
 
 
 def movement_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -442,3 +421,23 @@ def append_attributes(lines: DataFrame, diag: DataFrame) -> DataFrame:
     """Copy every non-spatial diagnostic column onto the movement lines by row id
     (one left join, in place of a per-row lookup)."""
     return lines.join(export_attributes(diag), "row_id", "left")
+
+
+def diagnostic_point_layers(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Publish the diagnostics as three point layers, at each permit's new, old and
+    salvaged position; returns all three with a ``layer`` column."""
+    diag = materialize(build_diagnostics(load_sources(spark, location)))
+    layers = replace_layers(spark, {f"well_permit_{w}": geometry_layer(diag, w) for w in ("new", "old", "salvage")}, store_root)
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("layer"), "*") for name, df in layers.items()])
+
+
+def diagnostic_attribute_export(spark: SparkSession, location: str) -> DataFrame:
+    """Every attribute of the well permit diagnostics, without points."""
+    return export_attributes(build_diagnostics(load_sources(spark, location)))
+
+
+def movement_line_layer(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Publish the movement lines with every diagnostic attribute."""
+    diag = materialize(build_diagnostics(load_sources(spark, location)))
+    lines = append_attributes(build_movement_lines(build_movement_segments(diag)), diag)
+    return replace_layers(spark, {"well_permit_movement": lines}, store_root)["well_permit_movement"]

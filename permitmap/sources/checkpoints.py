@@ -11,6 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_warehouse(spark: SparkSession, setting: str) -> str:
+    """The warehouse directory, where all executors can reach it.
+
+    On a cluster a warehouse on the local disk is refused: each machine would see
+    its own files only. ``setting`` names what to set to a shared path instead.
+    """
+    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and path.startswith(("file:", "/")):
+        raise ValueError(f"{path} is a local folder; set {setting} to a folder that all machines share")
+    return path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
@@ -24,7 +36,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        conf = shared_warehouse(spark, "spark.checkpoint.dir") + "/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

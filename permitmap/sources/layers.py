@@ -208,9 +208,10 @@ def conform(df: DataFrame, spec: LayerSpec, check_widths: bool = True,
     return df.selectExpr(*cols)
 
 
-def width_violations(df: DataFrame, spec: LayerSpec, key: str = "objectid") -> DataFrame:
+def width_violations(df: DataFrame, spec: LayerSpec, key: str) -> DataFrame:
     """One row per (row, text column) whose value is wider than declared:
-    ``layer, row_key, column_name, width, length, value``."""
+    ``layer, row_key, column_name, width, length, value``. ``key`` is the column by which
+    staff can find the row, as text."""
     checks = [f for f in spec.attributes if f.width is not None]
     if not checks:
         return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
@@ -220,7 +221,7 @@ def width_violations(df: DataFrame, spec: LayerSpec, key: str = "objectid") -> D
         for f in checks
     ])).alias("v")
     return (
-        df.select(F.col(key).cast("bigint").alias("row_key"), stacked)
+        df.select(F.col(key).cast("string").alias("row_key"), stacked)
         .where(F.length("v.value") > F.col("v.width"))
         .select(F.lit(spec.name).alias("layer"), "row_key", "v.column_name", "v.width",
                 F.length("v.value").cast("int").alias("length"), "v.value")
@@ -228,7 +229,7 @@ def width_violations(df: DataFrame, spec: LayerSpec, key: str = "objectid") -> D
 
 
 VIOLATION_SCHEMA = T.StructType([
-    T.StructField("layer", T.StringType()), T.StructField("row_key", T.LongType()),
+    T.StructField("layer", T.StringType()), T.StructField("row_key", T.StringType()),
     T.StructField("column_name", T.StringType()), T.StructField("width", T.IntegerType()),
     T.StructField("length", T.IntegerType()), T.StructField("value", T.StringType()),
 ])

@@ -4,7 +4,7 @@ A :class:`LayerStore` keeps every refresh in its own run directory
 (``<root>/runs/<run_id>/<layer>``). A run becomes visible only when its commit
 marker (``<root>/_committed/<run_id>``) is created, which happens after every
 layer of the run has been written. Readers always resolve the newest committed
-run, so
+run that holds the layer they ask for, so
 
 * a failed or stopped refresh leaves the previous snapshot readable and current;
 * several layers published in one run switch together;
@@ -25,6 +25,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from permitmap.sources.checkpoints import shared_warehouse
+
 STORE_CONF = "spark.permitmap.store"
 
 
@@ -32,9 +34,7 @@ def default_store_root(spark: SparkSession) -> str:
     """``spark.permitmap.store`` if set, else ``permitmap_layers`` under the
     warehouse directory."""
     root = spark.conf.get(STORE_CONF, None)
-    if root:
-        return root
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/permitmap_layers"
+    return root or f"{shared_warehouse(spark, STORE_CONF)}/permitmap_layers"
 
 
 def new_run_id() -> str:
@@ -73,11 +73,12 @@ class LayerStore:
         return runs[-1] if runs else None
 
     def read(self, layer: str, run_id: str | None = None) -> DataFrame:
-        """The layer of the newest committed run (or of ``run_id``)."""
-        run = run_id or self.current_run()
-        if run is None:
-            raise FileNotFoundError(f"no committed snapshot in {self.root}")
-        return self.spark.read.parquet(self.layer_path(run, layer))
+        """The layer in the newest committed run that holds it (or in ``run_id``)."""
+        runs = [run_id] if run_id else reversed(self.committed_runs())
+        for run in runs:
+            if self._fs.exists(self._Path(self.layer_path(run, layer))):
+                return self.spark.read.parquet(self.layer_path(run, layer))
+        raise FileNotFoundError(f"no committed snapshot of {layer} in {self.root}")
 
     # ------------------------------------------------------------ writing
     def publish(
@@ -129,3 +130,10 @@ class LayerStore:
         out.write(bytearray(run.encode()))
         out.close()
         return run
+
+
+def replace_layers(spark: SparkSession, layers: dict, root: str | None = None, **options) -> dict[str, DataFrame]:
+    """Publish ``layers`` in one switch and return them as published."""
+    store = LayerStore(spark, root)
+    run = store.publish(layers, **options)
+    return {name: store.read(name, run) for name in layers}

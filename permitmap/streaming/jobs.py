@@ -52,11 +52,19 @@ def stream_paths(spark: SparkSession, job: str, location: str, root: str | None
 
 
 def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<location>/<table>.parquet`` with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream over a table's files with the declared schema.
+
+    They are the Parquet files in the folder ``<location>/<table>.parquet``, or else
+    the files ``<location>/<table>*.parquet``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{table}.parquet")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
+        return reader.parquet(folder.toString())
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(location)
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:

@@ -68,10 +68,24 @@ def test_width_violation_fails_the_build(spark, src):
     bad = src.with_table("reg_proj", long_name)
     with pytest.raises(Exception, match="exceeds width 200"):
         erp.build_erp_site(bad).collect()
-    report = L.width_violations(erp.build_erp_site(bad, check_widths=False), L.ERP_SITE)
+    report = L.width_violations(erp.build_erp_site(bad, check_widths=False), L.ERP_SITE, "project_number")
     assert report.where("column_name = 'project_name'").count() > 0
 
 
+def test_width_report_lists_one_violation_planted_per_layer(src):
+    from permitmap.plans.reports import build_width_violations
+
+    wide = {
+        "reg_proj": ("full_app_no", F.lit("TOOWIDEPART-001-1-1")),     # every project's first part has 11 characters
+        "well_inv": ("well_name", F.when(F.col("wi_id") % 2 == 0, "w" * 51)),
+    }
+    bad = src
+    for table, (column, value) in wide.items():
+        bad = bad.with_table(table, src[table].withColumn(column, value))
+    found = {(r.layer, r.column_name) for r in build_width_violations(bad).select("layer", "column_name").distinct().collect()}
+    assert {("erp_site", "permit_type"), ("reg_station", "permit_type"), ("well_inventory", "well_name")} <= found
+
+
 def test_well_permit_degrees_round_trip(src):
     projects = well_permits.permit_projects(src).where("route IN ('DD', 'DMS')").collect()
     for r in projects:

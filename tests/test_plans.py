@@ -5,14 +5,21 @@ code dictionary is broadcast once per plan."""
 import pytest
 
 from permitmap.plans import coordinates, erp, stations, well_permits
+from permitmap.sources.tables import load_sources
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [erp.erp_site_refresh, stations.regulated_station_refresh,
-                                 well_permits.well_permit_refresh, coordinates.points_in_basins])
+@pytest.mark.parametrize("job", [
+    lambda spark, path: erp.build_erp_site(load_sources(spark, path)),
+    lambda spark, path: stations.build_reg_station(load_sources(spark, path)),
+    lambda spark, path: well_permits.build_well_permit(load_sources(spark, path)),
+    lambda spark, path: well_permits.build_movement_lines(well_permits.build_movement_segments(
+        well_permits.build_diagnostics(load_sources(spark, path)))),
+    coordinates.points_in_basins,
+])
 def test_no_python_or_cartesian(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -20,7 +27,7 @@ def test_no_python_or_cartesian(spark, sf001, job):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = well_permits.well_permit_refresh(spark, sf001)
+    df = well_permits.build_well_permit(load_sources(spark, sf001))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(fac_rule_id,498)" in plan

@@ -67,7 +67,28 @@ def test_movement_lines_follow_the_segments(spark, sf001):
         steps = [math.hypot(b.x - a.x, b.y - a.y) for a, b in zip(line, line[1:])]
         assert sum(steps) >= length - 1e-6
         assert sum(steps) <= length * 1.001 + 1e-3
-        assert len(line) <= 64
+        assert len(line) == max(1, math.ceil(length / 1000)) + 1
+
+
+def test_movement_lines_of_any_length(spark):
+    from permitmap.plans.well_permits import build_movement_lines
+
+    moves = spark.createDataFrame(
+        [(1, 500000.0, 3300000.0, 500000.0, 3500000.0), (2, 600000.0, 3400000.0, 600000.0 + 1e-9, 3400000.0)],
+        "row_id long, x_old double, y_old double, x_new double, y_new double")
+    lines = {r.row_id: r for r in build_movement_lines(moves).collect()}
+    assert lines[1].vertex_count == len(lines[1].line) == 201
+    assert all(abs(p.x - 500000.0) < 1e-3 for p in lines[1].line)
+    assert max(b.y - a.y for a, b in zip(lines[1].line, lines[1].line[1:])) < 1001
+    assert [(p.x, p.y) for p in lines[2].line] == [(600000.0, 3400000.0), (600000.0 + 1e-9, 3400000.0)]
+
+
+def test_movement_relates_join_lines_to_their_points(spark, sf001):
+    from permitmap.plans.well_permits import movement_relates, movement_segments
+
+    rows = movement_relates(spark, sf001).collect()
+    assert len(rows) == movement_segments(spark, sf001).count() > 0
+    assert all(r.starts_at_old and r.ends_at_new and r.cardinality == "one-to-one" for r in rows)
 
 
 def test_object_ids_unique_per_site(spark, sf001):

@@ -25,3 +25,30 @@ def test_derived_layers_read_the_written_master(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path / "store"))
     run = store.publish({"m": spark.range(10), "even": lambda written: written("m").where("id % 2 = 0")})
     assert store.read("even", run).count() == 5
+
+
+def test_layers_stay_readable_after_other_publishes(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path / "store"))
+    store.publish({"a": spark.range(3), "b": spark.range(5)})
+    store.publish({"b": spark.range(6)})
+    assert (store.read("a").count(), store.read("b").count()) == (3, 6)
+    with pytest.raises(FileNotFoundError):
+        store.read("c")
+
+
+def test_refreshed_layers_survive_other_jobs_and_failures(spark, sf001, tmp_path):
+    from permitmap.plans import coordinates, erp, refresh
+    from permitmap.sources.snapshot import replace_layers
+    from permitmap.sources.tables import load_sources
+
+    root = str(tmp_path / "store")
+    refresh.refresh_all_layers(spark, sf001, root)
+    coordinates.grid_cell_keys(spark, sf001, store_root=root)
+    store = LayerStore(spark, root)
+    counts = {name: store.read(name).count() for name in refresh.PUBLISHED_LAYERS}
+    assert all(counts.values())
+    src = load_sources(spark, sf001)
+    wide = src.with_table("reg_proj", src["reg_proj"].withColumn("proj_nm", F.lit("x" * 201)))
+    with pytest.raises(Exception, match="exceeds width 200"):
+        replace_layers(spark, erp.erp_layers(wide), root)
+    assert store.read("erp_site").count() == counts["erp_site"]

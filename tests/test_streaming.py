@@ -57,3 +57,17 @@ def test_quarantine_stream_routes_every_site_once(spark, sf001, tmp_path):
     assert out.count() == n and out.select("site_id").distinct().count() == n
     assert out.where("located AND shape_x IS NULL").count() == 0
     assert out.where("NOT located AND shape_x IS NOT NULL").count() == 0
+
+
+def test_streams_read_table_folders_as_they_grow(spark, sf001, tmp_path):
+    folder = tmp_path / "in" / "proj_alloc.parquet"
+    folder.mkdir(parents=True)
+    rows = pq.read_table(f"{sf001}/proj_alloc.parquet")
+    half = rows.num_rows // 2
+    paths = S.StreamPaths(str(tmp_path / "alloc"))
+    for i, part in enumerate((rows.slice(0, half), rows.slice(half))):
+        pq.write_table(part, folder / f"part-{i:05d}.parquet")
+        S.run_allocation_averages(spark, str(tmp_path / "in"), paths)
+    got = [tuple(r) for r in S.allocation_average_results(spark, paths).collect()]
+    want = [tuple(r) for r in stations.station_allocations(spark, sf001).collect()]
+    assert not diff_results(got, want)
