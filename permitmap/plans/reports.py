@@ -11,6 +11,7 @@ from permitmap.functions.codes import with_permit_number_parts
 from permitmap.operators.cleanse import SENTINEL_FLOOR
 from permitmap.operators.graph import connected_components
 from permitmap.operators.relational import skew_safe_join
+from permitmap.plans.coordinates import points_in_basins
 from permitmap.sources import layers as L
 from permitmap.sources.tables import Sources, load_sources
 
@@ -129,6 +130,23 @@ def allocation_quantiles_by_use(spark: SparkSession, location: str, accuracy: in
     ).select("water_use", "q", F.col("v")[F.col("i")].alias("alloc_qty"), "rows")
 
 
+def basin_allocation_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Permitted allocations by river basin, year and primary water use.
+
+    Repeated rows of an allocation count once. An allocation counts in every basin that
+    contains its station, or under a NULL basin if there is none. Allocations are summed
+    per station before they meet the basins, so a large wellfield is a few rows there.
+    """
+    src = load_sources(spark, location)
+    alloc = src["proj_alloc"].select("alloc_id", "stn_id", "alloc_yr", "use_lvl_1_tp_cd", "alloc_qty").dropDuplicates(["alloc_id"])
+    alloc = src.codebook().decode(alloc, labels={"use_lvl_1_tp_cd": "water_use"})
+    sums = alloc.groupBy("stn_id", "alloc_yr", "water_use").agg(
+        F.count(F.lit(1)).alias("allocations"), F.sum("alloc_qty").alias("allocation_gpd"))
+    places = points_in_basins(spark, location).select("stn_id", "basin_id").join(src["basins"].select("basin_id", "basin_nm"), "basin_id")
+    return sums.join(places, "stn_id", "left").groupBy("basin_id", "basin_nm", "alloc_yr", "water_use").agg(
+        F.sum("allocations").alias("allocations"), F.count("stn_id").alias("stations"), F.sum("allocation_gpd").alias("allocation_gpd"))
+
+
 def build_related_permit_groups(src: Sources) -> DataFrame:
     """Permit families: projects linked directly or transitively by related-permit
     and use-permit references to other existing projects."""

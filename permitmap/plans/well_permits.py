@@ -423,21 +423,38 @@ def append_attributes(lines: DataFrame, diag: DataFrame) -> DataFrame:
     return lines.join(export_attributes(diag), "row_id", "left")
 
 
+# Attributes that the diagnostic layers show beside the diagnoses; what is written has all.
+SHOWN_ATTRIBUTES = (
+    "permit_number", "legacy_permit_number", "related_permit_1", "job_type", "status", "issue_date", "completion_date",
+    "owner_last", "well_use", "wcr_well_depth", "well_county", "cu_permit", "fluwid", "location_method", "contractor_name", "stn_id",
+)
+
+
+def shown(layer: DataFrame, *first: str) -> DataFrame:
+    """``first``, the shown attributes and the diagnoses of a diagnostic layer."""
+    return layer.select(*first, *SHOWN_ATTRIBUTES, *[c for c in DIAGNOSTIC_COLUMNS if not c.startswith("diag_shape_")])
+
+
 def diagnostic_point_layers(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Publish the diagnostics as three point layers, at each permit's new, old and
-    salvaged position; returns all three with a ``layer`` column."""
-    diag = materialize(build_diagnostics(load_sources(spark, location)))
-    layers = replace_layers(spark, {f"well_permit_{w}": geometry_layer(diag, w) for w in ("new", "old", "salvage")}, store_root)
-    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("layer"), "*") for name, df in layers.items()])
+    salvaged position; returns them with a ``layer`` column. One build feeds all three,
+    so a permit has the same ``row_id`` in each."""
+    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
+    names = {f"well_permit_{which}": which for which in ("new", "old", "salvage")}
+    layers = replace_layers(spark, {name: geometry_layer(diag, which) for name, which in names.items()}, store_root)
+    return reduce(DataFrame.unionByName, [
+        shown(df.withColumn("layer", F.lit(names[name])), "layer", "row_id", "shape_x", "shape_y") for name, df in layers.items()])
 
 
-def diagnostic_attribute_export(spark: SparkSession, location: str) -> DataFrame:
-    """Every attribute of the well permit diagnostics, without points."""
-    return export_attributes(build_diagnostics(load_sources(spark, location)))
+def diagnostic_attribute_export(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Write every attribute of the well permit diagnostics, without points, for
+    reporting tools; returns the export's main columns."""
+    export = export_attributes(build_diagnostics(load_sources(spark, location))).drop("cur_id")
+    return shown(replace_layers(spark, {"well_permit_export": export}, store_root)["well_permit_export"], "row_id")
 
 
 def movement_line_layer(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Publish the movement lines with every diagnostic attribute."""
-    diag = materialize(build_diagnostics(load_sources(spark, location)))
-    lines = append_attributes(build_movement_lines(build_movement_segments(diag)), diag)
-    return replace_layers(spark, {"well_permit_movement": lines}, store_root)["well_permit_movement"]
+    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
+    lines = append_attributes(build_movement_lines(build_movement_segments(diag)).drop("vertex_count"), diag)
+    return shown(replace_layers(spark, {"well_permit_movement": lines}, store_root)["well_permit_movement"], "row_id", "line")

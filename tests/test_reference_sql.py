@@ -99,3 +99,10 @@ def test_well_permits_with_salted_reports_match_reference_sql(spark, data_root,
     df = LAYERS["well_permit_rows"](spark, location).drop("objectid")
     cols, expected = duckdb_rows(SQL["well_permit_rows"], location)
     assert not diff_results([tuple(r) for r in df.collect()], expected)
+
+
+def test_basin_totals(spark, sf001):
+    sql = f"WITH points_in_basins AS ({SQL['points_in_basins'].rstrip().rstrip(';')}) SELECT * FROM ({SQL['allocation_totals_by_basin']})"
+    got = [tuple(r) for r in reports.basin_allocation_totals(spark, sf001).collect()]
+    _, want = duckdb_rows(sql, sf001)
+    assert not diff_results(got, want)

@@ -49,3 +49,17 @@ def test_diagnostic_layers_and_attribute_copy(spark, sf001):
         assert joined.where("diag_status_move != 'Moved'").count() == 0
     finally:
         diag.unpersist()
+
+
+def test_published_diagnostic_layers_agree(spark, sf001, tmp_path):
+    root = str(tmp_path / "layers")
+    points = W.diagnostic_point_layers(spark, sf001, root).cache()
+    rows = points.where("layer = 'new'").count()
+    assert points.groupBy("row_id").count().where("count <> 3").count() == 0 and rows == points.count() / 3 > 0
+    status = {"new": "diag_status_shape", "old": "diag_status_shape_old", "salvage": "diag_status_shape_salvage"}
+    for layer, column in status.items():
+        assert points.where(f"layer = '{layer}' AND (shape_x IS NOT NULL) <> coalesce({column} = 'Valid', false)").count() == 0
+    export = W.diagnostic_attribute_export(spark, sf001, root)
+    assert export.count() == rows and not any(c.startswith("shape") for c in export.columns)
+    lines = W.movement_line_layer(spark, sf001, root)
+    assert lines.count() == export.where("diag_move_distance > 0").count() == lines.where("size(line) >= 2").count()
