@@ -42,7 +42,6 @@ class Field:
 class LayerSpec:
     name: str
     attributes: tuple[Field, ...]
-    retired: bool = False
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -142,41 +141,7 @@ WELL_PERMIT = LayerSpec("well_permit", _fields("""
     w62_524:string:7 stn_id:bigint
 """))
 
-# Layers that are no longer loaded; only their declared fields remain.
-RETIRED_LAYERS = (
-    LayerSpec("erp", _fields("""
-        application_number:double permit_number:double legacy_permit_number:string:35
-        applicant_first_name:string:30 applicant_last_name:string:30
-        applicant_company_name:string:150 project_name:string:200
-        project_address:string:1000 issue_date:timestamp_ntz
-        expiration_date:timestamp_ntz rule_type:string:17
-    """), retired=True),
-    LayerSpec("mssw", _fields("""
-        permit_number:string:35 appl_first_name:string:30 appl_last_name:string:30
-        applicant_company_name:string:150 project_name:string:200
-        appl_received:timestamp_ntz
-    """), retired=True),
-    LayerSpec("wup_permitted", _fields("""
-        permit_number:bigint owner_first_name:string:20 owner_last_name:string:40
-        project_name:string:80 issue_date:timestamp_ntz expiration_date:timestamp_ntz
-        rule_type:string:15
-    """), retired=True),
-    LayerSpec("wup_surface", _fields("""
-        cu_apnum:double cu_permit:string:35 ownerlast:string:30 ownerfirst:string:30
-        address:string:500 pmtmaxmonthly:double pmtavggpd:double primaryuse:string:100
-        other_uses:string:100 expire_date:timestamp_ntz swstateid:string:50 swkey:double
-        loc_method:string:100
-    """), retired=True),
-    LayerSpec("wup_wells", _fields("""
-        cu_apnum:double cu_permit:string:35 ownerlast:string:30 ownerfirst:string:30
-        address:string:500 diameter:double pmtmaxgpd:double pmtavggpd:double
-        primaryuse:string:100 other_uses:string:100 expire_date:timestamp_ntz
-        fluwid:string:50 wps_permit:string:10 nwf_id:double well_key:double
-        loc_method:string:100
-    """), retired=True),
-)
-
-ACTIVE_LAYERS: dict[str, LayerSpec] = {
+ALL_LAYERS: dict[str, LayerSpec] = {
     "erp_site": ERP_SITE,
     **{spec.name: spec for spec in ERP_SUBSET_LAYERS.values()},
     "reg_station": REG_STATION,
@@ -184,8 +149,6 @@ ACTIVE_LAYERS: dict[str, LayerSpec] = {
     "well_permit": WELL_PERMIT,
 }
 
-ALL_LAYERS: dict[str, LayerSpec] = {**ACTIVE_LAYERS, **{s.name: s for s in RETIRED_LAYERS}}
-
 
 def _checked_sql(f: Field, layer: str) -> str:
     c = f"CAST(`{f.name}` AS {f.type.upper()})"
@@ -242,16 +205,16 @@ def empty_layer(spark, spec: LayerSpec) -> DataFrame:
 
 def layer_catalog(spark) -> DataFrame:
     """One row per declared field of every layer: name, position, type, width,
-    spatial reference and whether the layer is retired."""
+    spatial reference."""
     rows = [
-        (spec.name, i, f.name, f.type, f.width, SRID, spec.retired)
+        (spec.name, i, f.name, f.type, f.width, SRID)
         for spec in ALL_LAYERS.values() for i, f in enumerate(spec.fields)
     ]
     return spark.createDataFrame(
-        rows, "layer string, position int, field string, type string, width int, srid int, retired boolean")
+        rows, "layer string, position int, field string, type string, width int, srid int")
 
 
 def create_empty_layers(spark, store) -> str:
-    """Publish every declared layer, active and retired, empty and with its
+    """Publish every declared layer, empty and with its
     declared schema (widths in the field metadata), as one snapshot run."""
     return store.publish({name: empty_layer(spark, spec) for name, spec in ALL_LAYERS.items()})

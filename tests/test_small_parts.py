@@ -24,7 +24,7 @@ def test_default_ids_are_unique(spark):
 def test_empty_layers_carry_declared_schemas(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path / "s"))
     run = L.create_empty_layers(spark, store)
-    assert len(L.ALL_LAYERS) == 13 and sum(s.retired for s in L.ALL_LAYERS.values()) == 5
+    assert len(L.ALL_LAYERS) == 8
     for name, spec in L.ALL_LAYERS.items():
         df = store.read(name, run)
         assert df.columns == spec.columns and df.count() == 0
