@@ -1,4 +1,4 @@
-"""Dictionary decoding, bounded broadcasts and the shared aggregations.
+"""Dictionary decoding, skew-safe joins and the shared aggregations.
 
 The code dictionary is the only table every layer joins many times. It is fixed
 in size, so it is broadcast, but only after its row count has been checked: above
@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count is one small job over a fixed lookup table; beyond the bound the
-    join falls back to the planner's shuffled strategies.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 class CodeBook:
     """The code dictionary (``ref_codes``) prepared for repeated decoding.
 

@@ -157,51 +157,56 @@ def contains_expr(edges_col: str, px: str, py: str, tol: float = 1e-6) -> Column
     return F.expr(f"({edge}) OR (({outer}) AND NOT ({holes}))")
 
 
-def polygon_cells(polygons: DataFrame, id_cols: list[str], shape: str = "shape",
-                  cell: float = 10000.0) -> DataFrame:
-    """Explode each polygon's bounding box into ``cell``-metre grid cells.
-
-    Returns ``id_cols, __cx, __cy, __edges``; a point falls in exactly one cell,
-    so joining points to cells on (cx, cy) yields each candidate pair once.
+def polygon_strips(polygons: DataFrame, id_cols: list[str], shape: str = "shape",
+                   height: float = 1000.0, tol: float = 1e-6) -> DataFrame:
+    """Cut each polygon into horizontal strips of ``height`` metres.
+
+    Returns ``id_cols, __strip, __x0, __x1, __edges``: per strip the edges that reach
+    it (still one array per ring) and the range of x they cover. A ray along x from a
+    point meets edges of the point's own strip only, so a strip is all that its points
+    need, however detailed the rest of the outline is. Each edge is kept in the few
+    strips it crosses.
     """
-    flat = F.flatten(F.col(shape))
-    xs = F.transform(flat, lambda p: p["x"])
-    ys = F.transform(flat, lambda p: p["y"])
-    g = F.lit(cell)
-    boxed = polygons.select(
-        *id_cols,
-        F.expr(_EDGES.replace("shape", shape)).alias("__edges"),
-        F.floor(F.array_min(xs) / g).alias("__x0"), F.floor(F.array_max(xs) / g).alias("__x1"),
-        F.floor(F.array_min(ys) / g).alias("__y0"), F.floor(F.array_max(ys) / g).alias("__y1"),
-    )
-    return (
-        boxed.withColumn("__cx", F.explode(F.sequence("__x0", "__x1")))
-        .withColumn("__cy", F.explode(F.sequence("__y0", "__y1")))
-        .drop("__x0", "__x1", "__y0", "__y1")
-    )
+    g = C.lit(height)
+    rings = polygons.select(*id_cols, F.expr(_EDGES.replace("shape", C.q(shape))).alias("__rings"))
+    tall = rings.withColumns({
+        "__low": F.expr(f"floor((array_min(transform(flatten(__rings), e -> e.y1)) - {tol!r}D) / {g})"),
+        "__high": F.expr(f"floor((array_max(transform(flatten(__rings), e -> e.y1)) + {tol!r}D) / {g})"),
+    })
+    strips = tall.select(*id_cols, "__rings", F.explode(F.sequence("__low", "__high")).alias("__strip"))
+    near = strips.select(*id_cols, "__strip", F.expr(
+        f"transform(__rings, r -> filter(r, e -> floor((least(e.y1, e.y2) - {tol!r}D) / {g}) <= __strip "
+        f"AND floor((greatest(e.y1, e.y2) + {tol!r}D) / {g}) >= __strip))").alias("__edges"))
+    return near.withColumns({
+        "__x0": F.expr(f"array_min(transform(flatten(__edges), e -> least(e.x1, e.x2))) - {tol!r}D"),
+        "__x1": F.expr(f"array_max(transform(flatten(__edges), e -> greatest(e.x1, e.x2))) + {tol!r}D"),
+    })
+
+
+# Bytes of one edge (four doubles) and of a strip's other columns, roughly.
+EDGE_BYTES = 32
+STRIP_BYTES = 200
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, id_cols: list[str],
                        x: str = "shape_x", y: str = "shape_y", shape: str = "shape",
-                       cell: float = 10000.0, max_cells: int = 5_000_000) -> DataFrame:
+                       height: float = 1000.0, max_bytes: int = 256 << 20) -> DataFrame:
     """One row per (point row, polygon) where the polygon contains the point.
 
     Points with a NULL position never match; a point inside two overlapping
-    polygons appears twice. The candidate search is an equi-join on grid cell;
-    the polygon-cell table is broadcast when its size is within ``max_cells``
-    rows, otherwise it is shuffled like any other join side. The exact test runs
-    as Spark higher-order functions over the ring edges.
+    polygons appears twice. Points meet polygons by an equi-join on horizontal
+    strips. The strips are broadcast while their edges take at most ``max_bytes``,
+    otherwise they are shuffled like any other join side. The exact test runs as
+    Spark higher-order functions over the strip's edges.
     """
-    from permitmap.operators.relational import bounded_broadcast
-
-    cells = bounded_broadcast(polygon_cells(polygons, id_cols, shape, cell), max_cells)
-    g = F.lit(cell)
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns({
-        "__pcx": F.floor(F.col(x) / g), "__pcy": F.floor(F.col(y) / g),
-    })
-    pts = fence(pts, ["__pcx", "__pcy"])
-    joined = pts.join(cells, (F.col("__pcx") == F.col("__cx")) & (F.col("__pcy") == F.col("__cy")))
+    strips = polygon_strips(polygons, id_cols, shape, height)
+    size = strips.agg(F.expr(f"sum({STRIP_BYTES} + {EDGE_BYTES} * size(flatten(__edges)))")).first()[0] or 0
+    if size <= max_bytes:
+        strips = F.broadcast(strips)
+    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("__at", F.floor(F.col(y) / F.lit(height)))
+    pts = fence(pts, ["__at"])
+    joined = pts.join(strips, (F.col("__at") == F.col("__strip")) & F.col(x).between(F.col("__x0"), F.col("__x1")))
     return (
-        joined.where(contains_expr("__edges", f"`{x}`", f"`{y}`"))
-        .drop("__pcx", "__pcy", "__cx", "__cy", "__edges")
+        joined.where(contains_expr("__edges", C.q(x), C.q(y)))
+        .drop("__at", "__strip", "__x0", "__x1", "__edges")
     )

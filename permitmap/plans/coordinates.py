@@ -3,7 +3,7 @@
 Each job is a single pass over its table plus, where a format label is needed,
 one broadcast join with the code dictionary. Nothing here shuffles except the
 inventory comparison (a join on the inventory well id) and the basin lookup
-(an equi-join on grid cell against a broadcast cell table).
+(an equi-join on horizontal strips of the polygons).
 """
 
 from __future__ import annotations

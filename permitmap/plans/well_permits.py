@@ -62,11 +62,14 @@ def _app_numbers(src: Sources, key: str, out: str) -> DataFrame:
     return src["reg_proj"].select(F.col("cur_id").alias(key), F.col("full_app_no").alias(out))
 
 
-def permit_projects(src: Sources) -> DataFrame:
+def permit_projects(src: Sources, only: DataFrame | None = None) -> DataFrame:
     """Per-project well permit attributes with the raw new and old positions and
-    the located new (station) position; :func:`with_old_position` adds the old one."""
+    the located new (station) position; :func:`with_old_position` adds the old one.
+    ``only`` (one column, ``cur_id``) restricts the work to some projects."""
     book = src.codebook()
     proj = active_well_projects(src)
+    if only is not None:
+        proj = proj.join(only, "cur_id", "left_semi")
     firsts = first_station(src["proj_stn"].select("cur_id", "stn_id"))
     stations = src["stn"].select(
         "stn_id", "long_no", "lat_no", "crdnt_cd", "mthd_dtrmn_cd", "cnty_id",
@@ -214,10 +217,11 @@ def permit_rows(projects: DataFrame, src: Sources) -> DataFrame:
 
 
 def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False,
-                      check_widths: bool = True) -> DataFrame:
+                      check_widths: bool = True, only: DataFrame | None = None) -> DataFrame:
     """The published well permit layer. ``legacy`` drops UTM-routed rows, which
-    the original system loses to its northing test."""
-    projects = permit_projects(src)
+    the original system loses to its northing test; ``only`` restricts the layer to
+    the projects with these ``cur_id``s."""
+    projects = permit_projects(src, only)
     if legacy:
         projects = projects.where(F.coalesce(F.col("route") != F.lit(C.UTM), F.lit(True)))
     rows = assign_row_ids(permit_rows(projects, src))
@@ -402,21 +406,6 @@ def movement_relates(spark: SparkSession, location: str) -> DataFrame:
     return build_movement_relates(build_movement_lines(build_movement_segments(diag)), diag)
 
 
-def upsert_well_permits(src: Sources, store, layer: str = "well_permit_by_permit") -> DataFrame:
-    """Merge a fresh build of the well permit layer into the store's current one.
-
-    Only permits whose rows changed get new rows (and ids); the merged layer is
-    written as a new run and committed in one step, so a stop mid-merge leaves
-    either the previous layer or the merged one current, never a mix.
-    """
-    from permitmap.operators.merge import merge_by_key
-
-    current = build_well_permit(src, keep_cur_id=True)
-    merged = merge_by_key(store.read(layer), current, "cur_id")
-    run = store.publish({layer: merged})
-    return store.read(layer, run)
-
-
 def append_attributes(lines: DataFrame, diag: DataFrame) -> DataFrame:
     """Copy every non-spatial diagnostic column onto the movement lines by row id
     (one left join, in place of a per-row lookup)."""
