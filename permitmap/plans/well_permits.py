@@ -199,9 +199,10 @@ def diagnostic_projects(src: Sources) -> DataFrame:
 
 
 def completion_reports(src: Sources) -> DataFrame:
-    """Completion-report submittals keyed by project and submitting station."""
+    """Completion-report submittals keyed by project and submitting station. Their id
+    tells equal reports apart."""
     return src["cmplnc_item"].select(
-        "cur_id", F.col("sbmt_stn_id").alias("stn_id"),
+        "cmplnc_item_id", "cur_id", F.col("sbmt_stn_id").alias("stn_id"),
         F.col("cmplt_dt").alias("completion_date"),
         F.col("totl_well_dpth_qty").alias("wcr_well_depth"),
         F.col("csd_dpth_qty").alias("wcr_casing_depth"),
@@ -213,7 +214,7 @@ def permit_rows(projects: DataFrame, src: Sources) -> DataFrame:
     a project with a very large number of reports is salted over several tasks."""
     reports = completion_reports(src)
     return skew_safe_join(projects, reports, ["cur_id", "stn_id"], "left", hot_side="right",
-                          counts_from=reports.select("cur_id", "stn_id"))
+                          counts_from=reports.select("cur_id", "stn_id")).drop("cmplnc_item_id")
 
 
 def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False,

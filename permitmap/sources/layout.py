@@ -3,9 +3,9 @@
 ``cluster_by_key`` range-partitions a layer on its lookup keys and sorts within
 each file, so every file covers a narrow key range and Parquet's min/max
 statistics (plus optional Bloom filters) let a key lookup open only the files
-that can hold the key. ``cluster_by_grid`` does the same for 1,000 m grid cells
-of a point layer, the unit of spatial lookups. Both cost one range shuffle of the
-layer at write time, paid once per refresh instead of on every read.
+that can hold the key. The grid cells of :func:`with_grid_cells` serve as keys for
+spatial lookups. It costs one range shuffle of the layer at write time, paid once per
+refresh instead of on every read.
 """
 
 from __future__ import annotations
@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 
 def cluster_by_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``keys`` and sort each partition by them."""
+    """Range-partition on ``keys`` and sort each partition by them.
+
+    Rows that share a key (often NULL) are ordered by a hash of the row, so that a
+    frequent key spreads over as many files as its rows need.
+    """
     cols = [F.col(k) for k in keys]
-    parted = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranges = [*cols, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+    parted = df.repartitionByRange(partitions, *ranges) if partitions else df.repartitionByRange(*ranges)
     return parted.sortWithinPartitions(*cols)
 
 
@@ -41,12 +46,6 @@ def with_grid_cells(df: DataFrame, x: str = "shape_x", y: str = "shape_y", cell:
     })
 
 
-def cluster_by_grid(df: DataFrame, x: str = "shape_x", y: str = "shape_y", cell: float = 1000.0,
-                    partitions: int | None = None) -> DataFrame:
-    """Cluster a point layer by grid cell: nearby points land in the same file."""
-    return cluster_by_key(with_grid_cells(df, x, y, cell), ["cell_x", "cell_y"], partitions)
-
-
 def bloom_options(columns: list[str]) -> dict[str, str]:
     """Parquet writer options that add a Bloom filter on each lookup column."""
     return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}

@@ -4,6 +4,7 @@ width failures and object ids."""
 import pytest
 from pyspark.sql import functions as F
 
+from permitmap.functions import coords as C
 from permitmap.plans import erp, inventory, refresh, stations, well_permits
 from permitmap.sources import layers as L
 from permitmap.sources.snapshot import LayerStore
@@ -19,6 +20,11 @@ def _rows(df, drop=("objectid",)):
     return sorted((tuple(r) for r in df.drop(*drop).collect()), key=repr)
 
 
+def _stations_and_rows(df, station):
+    """Rows without their object id, each behind its station's id."""
+    return sorted(((int(r[station]), tuple(r)) for r in df.drop("objectid").collect()), key=repr)
+
+
 def test_layers_have_declared_columns(src):
     assert erp.build_erp_site(src).columns == L.ERP_SITE.columns
     assert stations.build_reg_station(src).columns == L.REG_STATION.columns
@@ -37,13 +43,15 @@ def test_erp_legacy_plus_losses_is_corrected(src):
 
 
 def test_station_and_permit_legacy_drop_only_utm(src):
-    full = stations.distinct_station_rows(src)
-    assert stations.build_reg_station(src, legacy=True).count() == full.where(
-        "route IS NULL OR route != 'UTM'").count()
-    projects = well_permits.permit_projects(src)
-    utm = {r.stn_id for r in projects.where("route = 'UTM'").collect()}
-    legacy = well_permits.build_well_permit(src, legacy=True)
-    assert legacy.where(F.col("stn_id").isin(list(utm))).count() == 0
+    codes = src["ref_codes"].where("tp_dsc = 'UTM'").select(F.col("tp_id").alias("crdnt_cd"))
+    labelled = src["stn"].join(codes, "crdnt_cd", "left_semi")
+    for build, station, x, y in (
+            (stations.build_reg_station, "station_id", "org_long_no", "org_lat_no"),
+            (well_permits.build_well_permit, "stn_id", "long_no", "lat_no")):
+        utm = {r.stn_id for r in labelled.where(C.strictly_inside("UTM", x, y)).select("stn_id").collect()}
+        full, legacy = (_stations_and_rows(build(src, legacy=old), station) for old in (False, True))
+        want = [row for row in full if row[0] not in utm]
+        assert legacy == want and 0 < len(want) < len(full)
 
 
 def test_erp_rows_are_distinct_and_ids_unique(src):

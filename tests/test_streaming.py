@@ -2,6 +2,7 @@
 and a restart neither loses nor double-counts rows."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import diff_results
 from permitmap.plans import coordinates, stations
@@ -71,3 +72,26 @@ def test_streams_read_table_folders_as_they_grow(spark, sf001, tmp_path):
     got = [tuple(r) for r in S.allocation_average_results(spark, paths).collect()]
     want = [tuple(r) for r in stations.station_allocations(spark, sf001).collect()]
     assert not diff_results(got, want)
+
+
+def test_allocation_stream_resumes_after_a_failed_batch(spark, sf001, tmp_path, monkeypatch):
+    """The second of four batches fails once its output is written; the next run repeats it."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _split(sf001, "proj_alloc", folder, 4)
+    paths = S.StreamPaths(str(tmp_path / "alloc"))
+    write = S._write_partition
+
+    def failing(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 1:
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(S, "_write_partition", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        S.run_allocation_averages(spark, str(folder), paths, files_per_batch=1)
+    monkeypatch.setattr(S, "_write_partition", write)
+    S.run_allocation_averages(spark, str(folder), paths, files_per_batch=1)
+    got = [tuple(r) for r in S.allocation_average_results(spark, paths).collect()]
+    want = [tuple(r) for r in stations.station_allocations(spark, sf001).collect()]
+    assert not diff_results(got, want)
