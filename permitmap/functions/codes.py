@@ -97,30 +97,3 @@ def with_permit_number_parts(df: DataFrame, app_no: str, check_width: bool = Tru
             f"CASE WHEN length({q(name)}) > {PERMIT_PART_WIDTH} THEN raise_error(concat({msg}, {s})) "
             f"ELSE {q(name)} END")
     return df.withColumns(checked)
-
-
-def permit_number_parts(app_no: str, check_width: bool = True) -> dict[str, Column]:
-    """Column form of :func:`permit_number_parts_sql`, for small selections."""
-    return {k: F.expr(v) for k, v in permit_number_parts_sql(app_no, check_width).items()}
-
-
-def permit_number_parts_sql(app_no: str, check_width: bool = True) -> dict[str, str]:
-    """The same parts as :func:`with_permit_number_parts`, each as one SQL
-    expression (the split is repeated per part)."""
-    s = q(app_no)
-    parts = f"split({s}, '-', 4)"
-    n = f"size({parts})"
-    raw = [
-        f"CASE WHEN {n} >= 2 THEN {parts}[0] END",
-        f"CASE WHEN {n} >= 3 THEN {parts}[1] END",
-        f"CASE WHEN {n} >= 4 THEN {parts}[2] END",
-        f"CASE WHEN {n} >= 4 THEN {parts}[3] ELSE {s} END",
-    ]
-    out: dict[str, str] = {}
-    for name, p in zip(PERMIT_PART_NAMES, raw):
-        p = f"nullif({p}, '')"
-        if check_width:
-            msg = f"'permit number part {name} longer than {PERMIT_PART_WIDTH} characters: '"
-            p = f"CASE WHEN length({p}) > {PERMIT_PART_WIDTH} THEN raise_error(concat({msg}, {s})) ELSE {p} END"
-        out[name] = p
-    return out

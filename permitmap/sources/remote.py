@@ -20,9 +20,3 @@ def read_remote(spark: SparkSession, url: str, table: str, split_col: str, lower
         props["driver"] = driver
     return spark.read.jdbc(url, table, column=split_col, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=props)
-
-
-def key_bounds(df: DataFrame, key: str) -> tuple[int, int]:
-    """Smallest and largest key, to size the ranges of a later split read."""
-    row = df.selectExpr(f"min(`{key}`)", f"max(`{key}`)").first()
-    return int(row[0] or 0), int(row[1] or 0)

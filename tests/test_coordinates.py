@@ -4,7 +4,7 @@ import pytest
 
 from permitmap.functions import coords as C
 from permitmap.functions import geometry as G
-from permitmap.functions.codes import flag, location_code, location_method, permit_number_parts
+from permitmap.functions.codes import flag, location_code, location_method, with_permit_number_parts
 
 
 def _one(spark, rows, schema, *cols):
@@ -64,8 +64,7 @@ def test_infer_format_and_legacy_rule(spark):
 
 def test_permit_number_examples(spark):
     rows = [("GEN-033-12345-1",), ("A-B-C-D-E",), ("A-B-C",), ("ABC",), ("A--C-",), (None,)]
-    parts = permit_number_parts("n")
-    out = [tuple(r) for r in _one(spark, rows, "n string", *parts.values())]
+    out = [tuple(r) for r in with_permit_number_parts(spark.createDataFrame(rows, "n string"), "n").drop("n").collect()]
     assert out == [
         ("GEN", "033", "12345", "1"), ("A", "B", "C", "D-E"), ("A", "B", None, "A-B-C"),
         (None, None, None, "ABC"), ("A", None, "C", None), (None, None, None, None),
@@ -75,7 +74,7 @@ def test_permit_number_examples(spark):
 def test_permit_number_part_too_wide_fails(spark):
     df = spark.createDataFrame([("A-B-123456789-1",)], "n string")
     with pytest.raises(Exception, match="longer than 8"):
-        df.select(*permit_number_parts("n").values()).collect()
+        with_permit_number_parts(df, "n").collect()
 
 
 def test_bearing_examples(spark):
