@@ -1,8 +1,8 @@
 """Language identification with multinomial naive Bayes.
 
-Each text is a bag of hashed byte n-grams. Training sums the counts per language
+Each text is a bag of hashed character n-grams. Training sums the counts per language
 and turns them into log probabilities; the resulting matrix (buckets x languages)
-is broadcast, and texts are scored in Arrow batches by one matrix product.
+is broadcast, and texts are scored in Arrow batches, each as a sparse row of counts.
 """
 
 from __future__ import annotations
@@ -15,22 +15,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitmap.llm.ngrams import count_blocks
-from permitmap.llm.texts import load
+from permitmap.llm.texts import load, slices
 
 BUCKETS = 1 << 14
 # Labelled rows that the model is fitted on, in expectation, drawn by a hash of the text.
 FIT_ROWS = 20_000
 UNDETERMINED = "und"
+# Texts whose sparse counts are held at once.
+BLOCK = 64
 
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds one log probability per bucket and language."""
+    """``weights`` holds one log probability per bucket and language; its last row is
+    the languages' own."""
 
     languages: list[str]
     weights: np.ndarray
-    prior: np.ndarray
+
+
+def gram_counts(text: str | None, buckets: int) -> np.ndarray:
+    """How many 1-, 2- and 3-character grams of a text fall in each bucket (a power of two)."""
+    one = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+    two = one[:-1] * np.uint32(0x01000193) + one[1:]
+    three = two[:-1] * np.uint32(0x01000193) + one[2:]
+    grams = np.concatenate([one, two ^ np.uint32(1 << 30), three ^ np.uint32(1 << 31)]) * np.uint32(2654435761)
+    return np.bincount(grams >> np.uint32(33 - buckets.bit_length()), minlength=buckets)
+
+
+def log_likelihoods(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's joint log probability with each language, and its number of grams."""
+    buckets, found, often = len(weights) - 1, [], []
+    for text in texts:
+        counts = gram_counts(text.as_py(), buckets)
+        found.append(np.append(np.flatnonzero(counts), buckets))
+        often.append(np.append(counts[found[-1][:-1]], 1))
+    sizes = np.array([len(f) for f in found])
+    terms = weights[np.concatenate(found)] * np.concatenate(often)[:, None]
+    return np.add.reduceat(terms, np.cumsum(sizes) - sizes), np.array([n.sum() - 1 for n in often])
 
 
 def sample_rows(df: DataFrame, rows: int, *columns: str) -> DataFrame:
@@ -53,11 +75,9 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         sums: dict[str, np.ndarray] = {}
         docs: dict[str, int] = {}
         for batch in batches:
-            names = batch.column("lang").to_pylist()
-            for start, counts in count_blocks(batch.column("text"), buckets):
-                for name, row in zip(names[start:], counts, strict=False):
-                    sums[name] = sums.get(name, 0) + row
-                    docs[name] = docs.get(name, 0) + 1
+            for text, name in zip(batch.column("text"), batch.column("lang").to_pylist(), strict=True):
+                sums[name] = sums.get(name, 0) + gram_counts(text.as_py(), buckets)
+                docs[name] = docs.get(name, 0) + 1
         for name, total in sums.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -71,8 +91,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     place = {name: i for i, name in enumerate(languages)}
     totals = np.zeros((buckets + 1, len(languages)))
     totals[counted["bucket"].to_numpy(), [place[n] for n in names]] = counted["n"].to_numpy()
-    docs, grams = totals[-1], totals[:-1] + 0.5
-    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32), np.log(docs / max(1, docs.sum())))
+    docs, grams = totals[-1:], totals[:-1] + 0.5
+    return LanguageModel(languages, np.log(np.vstack([grams / grams.sum(0), docs / max(1, docs.sum())])))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -92,21 +112,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in batches:
-            texts, labels, scores = batch.column(batch.num_columns - 1), [], []
-            known = texts.is_valid().to_numpy(zero_copy_only=False)
-            for start, counts in count_blocks(texts, len(m.weights)):
-                if not m.languages:
-                    labels += [UNDETERMINED] * len(counts)
-                    scores += [0.0] * len(counts)
-                    continue
-                logs = (counts @ m.weights + m.prior) / np.sqrt(np.maximum(1, counts.sum(1, keepdims=True)))
-                best = logs.argmax(1)
-                top = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
-                for i, b in enumerate(best):
-                    ok = known[start + i]
-                    labels.append(m.languages[b] if ok else UNDETERMINED)
-                    scores.append(float(top[i]) if ok else 0.0)
+        for batch in (part for whole in batches for part in slices(whole, BLOCK)):
+            texts = batch.column(batch.num_columns - 1)
+            labels, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            if m.languages:
+                logs, grams = log_likelihoods(texts, m.weights)
+                logs /= np.sqrt(np.maximum(1, grams))[:, None]
+                best, top = logs.argmax(1), 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+                for i in np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False)):
+                    labels[i], scores[i] = m.languages[best[i]], float(top[i])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(labels, pa.string()), pa.array(scores, pa.float64())],
                 [*keep, "lang_pred", "score"])
