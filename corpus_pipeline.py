@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitmap.llm import mixing, packing, quality, secrets, simhash
-from permitmap.llm.texts import load, stored
+from permitmap.llm.texts import load, stored, unused
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -21,7 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     The classifier learns from the labelled ones among ``docs``.
     """
     model = quality.fit_quality_model(docs, load(spark, location, "labels").where(~quality.held_out()))
-    return quality.score_quality(docs, model, out="__score").where(F.col("__score") >= quality.ACCEPT_SCORE).select(docs.columns)
+    score = unused(docs, "quality_score")
+    return quality.score_quality(docs, model, out=score).where(F.col(score) >= quality.ACCEPT_SCORE).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

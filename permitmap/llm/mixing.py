@@ -80,18 +80,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", tex
     the text and ``seed`` only, so repeated input rows are repeated alike.
     """
     rates = stored(repetition_rates(docs, weights, source, text), "rates")
-    rates = rates.selectExpr("source AS __source", "rate AS __rate")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    hashed = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
-    copies = (docs.join(rates, F.col(source).eqNullSafe(F.col("__source")))
-              .withColumn("__seed", hashed)
-              .withColumn("__copies", poisson_count(F.col("__rate"), F.col("__seed")))
-              .where("__copies > 0")
-              .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-              .withColumn("__place", F.xxhash64("__seed", "__copy", F.lit("place"))))
-    return copies.repartition("__place").sortWithinPartitions("__place").select(*columns)
+    # Rows travel as one column, so that names of theirs cannot clash with the ones made here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("of"),
+                       F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("draw"))
+    copies = (rows.join(rates, F.col("of").eqNullSafe(F.col("source")))
+              .select("row", "draw", poisson_count(F.col("rate"), F.col("draw")).alias("copies"))
+              .where("copies > 0")
+              .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+              .select("row", F.xxhash64("draw", "copy", F.lit("place")).alias("place")))
+    return copies.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
 def balanced_corpus(spark: SparkSession, location: str) -> DataFrame:

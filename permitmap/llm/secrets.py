@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitmap.llm.texts import load, stored
+from permitmap.llm.texts import load, stored, unused
 
 
 @dataclass(frozen=True)
@@ -97,15 +97,16 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule, .
     spans are sorted by begin, then by the order of the rules. Texts that are null or
     hold no secret have an empty array. A column already called ``out`` is replaced.
     """
-    kept = [c for c in docs.columns if c != out]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != out]
+    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if c != out and "map<" not in kind]
+    key, met = unused(docs, "document_key"), unused(docs, "met_rules")
     whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(*kept, F.xxhash64(*[F.col(c) for c in kept if not dict(docs.dtypes)[c].startswith("map")]).alias("__key"))
+    keyed = docs.select(*kept, F.xxhash64(*hashable).alias(key))
     wanted = sorted({t for r in rules for alternative in r.query() for t in alternative})
-    postings = stored(trigram_postings(keyed.select(F.col("__key").alias("key"), whole.alias("text")), wanted), "postings")
-    found = candidates(postings, rules).select(F.col("key").alias("__key"), F.col("rules").alias("__rules"))
-    joined = keyed.join(found, "__key", "left")
+    postings = stored(trigram_postings(keyed.select(F.col(key).alias("key"), whole.alias("text")), wanted), "postings")
+    joined = keyed.join(candidates(postings, rules).withColumnsRenamed({"key": key, "rules": met}), key, "left")
     none = F.array().cast("array<struct<begin:int,rank:int,kind:string,until:int>>")
-    spans = [F.when(F.array_contains("__rules", r.kind) if r.words else F.regexp_like(whole, F.lit(r.pattern)), rule_spans(whole, r, i)).otherwise(none)
+    spans = [F.when(F.array_contains(met, r.kind) if r.words else F.regexp_like(whole, F.lit(r.pattern)), rule_spans(whole, r, i)).otherwise(none)
              for i, r in enumerate(rules)]
     return joined.select(*kept, F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans])).alias(out))
 
@@ -115,7 +116,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule,
 
     Overlapping spans are replaced together. Null texts stay null.
     """
-    found = find_secrets(docs, text, rules, "__secrets")
+    held = unused(docs, "held_secrets")
+    found = find_secrets(docs, text, rules, held)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
@@ -123,8 +125,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule,
         return F.struct(F.greatest(state["at"], span["until"]).alias("at"),
                         F.concat(state["text"], gap, F.when(span["begin"] >= state["at"], F.lit(REDACTED)).otherwise("")).alias("text"))
 
-    clean = F.aggregate("__secrets", start, step, lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return found.select(*[F.when(F.size("__secrets") > 0, clean).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns])
+    clean = F.aggregate(held, start, step, lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
+    return found.select(*[F.when(F.size(held) > 0, clean).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:

@@ -38,6 +38,14 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_ranges(df: DataFrame, key: str, partitions: int, out: str) -> tuple[DataFrame, int]:
     """``df`` with the number (``out``) of the ascending range of ``key`` each row is in,
     and how many ranges there are. Null keys are in the first one."""
