@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,17 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES_PER_TASK = 200_000
 # Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
+LETTER = "[a-zÀ-ÖØ-öø-ÿ]"
+# Where a word meets the mark behind it.
+WORD_END = f"({LETTER})([,.;:!?])"
 
 
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
-    For a vocabulary that drops white space and splits at it, a text's ids are those
-    of its space-separated words in order, so each distinct word is encoded once.
+    For a vocabulary that drops white space and splits at it and between letters and
+    punctuation, a text's ids are those of its words and marks in order, so each distinct
+    one is encoded once.
     """
 
     def __init__(self, path: str):
@@ -42,6 +48,11 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # Which ids end a word, if the vocabulary marks them.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -50,28 +61,45 @@ class WordEncoder:
         self.ends = np.zeros(1 << 20, np.int64)
         self.used = 0
 
-    def _learn(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            ids, n = encoding.ids, len(self.places)
+    def _encoded(self, words: list[str], lettered: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row, and where those of each word end.
+
+        Words of letters only are one unit each, so they are encoded as one text and told
+        apart by the ids that end a word.
+        """
+        if lettered:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(ids) for ids in found])
+
+    def _learn(self, words: list[str], lettered: bool) -> None:
+        for start in range(0, len(words), 2000):
+            some, n = words[start:start + 2000], len(self.places)
+            ids, ends = self._encoded(some, lettered)
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.resize(self.ids, 2 * len(self.ids) + len(ids))
-            if n + 1 >= len(self.ends):
-                self.ends = np.resize(self.ends, 2 * len(self.ends))
+            if n + len(some) >= len(self.ends):
+                self.ends = np.resize(self.ends, 2 * len(self.ends) + len(some))
             self.ids[self.used:self.used + len(ids)] = ids
+            self.ends[n + 1:n + 1 + len(some)] = self.used + ends
             self.used += len(ids)
-            self.ends[n + 1] = self.used
-            self.places[word] = n
+            self.places.update(zip(some, range(n, n + len(some)), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids end."""
-        lists = pc.split_pattern(pc.ascii_lower(pc.fill_null(texts, "")), " ")
+        spaced = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        lists = pc.split_pattern(pc.replace_substring_regex(spaced, WORD_END, r"\1 \2"), " ")
         coded = pc.list_flatten(lists).dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
         new = [w for w in words if w not in self.places]
-        for start in range(0, len(new), 10_000):
-            self._learn(new[start:start + 10_000])
+        lettered = pc.match_substring_regex(pa.array(new, pa.string()), f"^{LETTER}+$").to_pylist()
+        self._learn(list(compress(new, lettered)), True)
+        self._learn([w for w, plain in zip(new, lettered, strict=True) if not plain], False)
         place = np.fromiter((self.places[w] for w in words), np.int64, len(words))[coded.indices.to_numpy()]
         begin, size = self.ends[place], self.ends[place + 1] - self.ends[place]
         until = np.cumsum(size)
@@ -80,6 +108,12 @@ class WordEncoder:
         return ids, np.concatenate([[0], until])[words_until]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 class CapacityTree:
     """Open windows by remaining capacity; finds the smallest one that suffices."""
 
@@ -142,7 +176,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Data
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in (part for whole in batches for part in slices(whole, 1000)):
             ids, ends = encoder.encode(batch.column("text"))
             rows, start = [], 0
