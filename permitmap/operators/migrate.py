@@ -88,6 +88,6 @@ def check_subtype_domains(df: DataFrame, key: str, subtype: str, field: str, all
     pairs = df.select(F.col(key).alias("feature_key"), F.col(subtype).alias("subtype"),
                       F.col(field).cast("string").alias("value")).where("value IS NOT NULL")
     ok = allowed.select(F.col(allowed.columns[0]).alias("subtype"), F.col(allowed.columns[1]).alias("value"))
-    bad = pairs.join(F.broadcast(ok), ["subtype", "value"], "left_anti")
+    bad = pairs.join(ok, ["subtype", "value"], "left_anti")
     names = F.create_map(*[x for k, v in REGION_SUBTYPES.items() for x in (F.lit(k), F.lit(v))])
     return bad.withColumn("subtype_name", F.element_at(names, F.col("subtype").cast("int")))
