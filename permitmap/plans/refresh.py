@@ -73,14 +73,12 @@ def build_legacy_routing_losses(src: Sources) -> DataFrame:
     """Rows of the ERP, station and well permit layers that the original routing
     drops, with the reason and the raw ordinates they were routed on."""
     erp = erp_site_rows(src)
-    erp_utm = erp.where(F.col("route") == C.UTM).select(
-        F.lit("erp_site").alias("layer"), F.lit("utm_bound").alias("reason"),
+    dropped = F.when(F.col("route") == C.UTM, F.lit("utm_bound")).when(
+        legacy_losses(erp, null_format_rule=True) & F.col("route").isNull(), F.lit("null_format"))
+    sites = erp.select(
+        F.lit("erp_site").alias("layer"), dropped.alias("reason"),
         F.col("site_id").alias("source_id"), F.col("long_no").alias("raw_longitude"),
-        F.col("lat_no").alias("raw_latitude"))
-    erp_null = erp.where(legacy_losses(erp, null_format_rule=True) & F.col("route").isNull()).select(
-        F.lit("erp_site").alias("layer"), F.lit("null_format").alias("reason"),
-        F.col("site_id").alias("source_id"), F.col("long_no").alias("raw_longitude"),
-        F.col("lat_no").alias("raw_latitude"))
+        F.col("lat_no").alias("raw_latitude")).where("reason IS NOT NULL")
     stations = distinct_station_rows(src).where(F.col("route") == C.UTM).select(
         F.lit("reg_station").alias("layer"), F.lit("utm_bound").alias("reason"),
         F.col("station_id").cast("bigint").alias("source_id"), F.col("org_long_no").alias("raw_longitude"),
@@ -89,7 +87,7 @@ def build_legacy_routing_losses(src: Sources) -> DataFrame:
         F.lit("well_permit").alias("layer"), F.lit("utm_bound").alias("reason"),
         F.col("stn_id").alias("source_id"), F.col("diag_raw_longitude").alias("raw_longitude"),
         F.col("diag_raw_latitude").alias("raw_latitude"))
-    return erp_utm.unionByName(erp_null).unionByName(stations).unionByName(permits).distinct()
+    return sites.unionByName(stations).unionByName(permits).distinct()
 
 
 def legacy_routing_losses(spark: SparkSession, location: str) -> DataFrame:

@@ -58,8 +58,11 @@ def active_well_projects(src: Sources) -> DataFrame:
     return proj.drop("__stage", "__rcmmd")
 
 
-def _app_numbers(src: Sources, key: str, out: str) -> DataFrame:
-    return src["reg_proj"].select(F.col("cur_id").alias(key), F.col("full_app_no").alias(out))
+def _named_permits(src: Sources, proj: DataFrame, key: str, out: str) -> DataFrame:
+    """``(cur_id, out)``: the number of the permit that ``key`` names, for the projects
+    that name one. Most do not, and only two columns are shuffled for the others."""
+    numbers = src["reg_proj"].select(F.col("cur_id").alias(key), F.col("full_app_no").alias(out))
+    return proj.where(F.col(key).isNotNull()).select("cur_id", key).join(numbers, key).select("cur_id", out)
 
 
 def permit_projects(src: Sources, only: DataFrame | None = None) -> DataFrame:
@@ -77,9 +80,9 @@ def permit_projects(src: Sources, only: DataFrame | None = None) -> DataFrame:
     )
     rows = (
         proj.join(firsts, "cur_id")
+        .join(_named_permits(src, proj, "rltd_cur_id", "related_permit_1"), "cur_id", "left")
+        .join(_named_permits(src, proj, "cup_cur_id", "cu_permit"), "cur_id", "left")
         .join(stations, "stn_id")
-        .join(_app_numbers(src, "rltd_cur_id", "related_permit_1"), "rltd_cur_id", "left")
-        .join(_app_numbers(src, "cup_cur_id", "cu_permit"), "cup_cur_id", "left")
     )
     rows = book.decode(
         rows,
