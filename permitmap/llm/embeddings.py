@@ -110,17 +110,17 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, shard_rows: int
         for batch in batches:
             ids, copies, sizes = (batch.column(c).to_numpy() for c in ("id", "copies", "size"))
             asks = batch.column("asks").to_numpy(zero_copy_only=False)
-            for size in np.unique(sizes).tolist():
-                for asking in (False, True):
+            # Own rows come first: the graphs are built when those of every length are here.
+            for asking in (False, True):
+                if asking and asks.any():
+                    yield from finish()
+                for size in np.unique(sizes[asks == asking]).tolist():
                     mine = np.flatnonzero((sizes == size) & (asks == asking))
-                    if len(mine):
-                        own = batch.column("vector").take(pa.array(mine)).flatten().to_numpy().reshape(-1, size)
-                        if not asking:
-                            parts.setdefault(size, []).append((ids[mine], copies[mine], own))
-                            continue
-                        yield from finish()
-                        if size in shards:
-                            yield answers(shards[size].answer(ids[mine], own))
+                    some = batch.column("vector").take(pa.array(mine)).flatten().to_numpy().reshape(-1, size)
+                    if not asking:
+                        parts.setdefault(size, []).append((ids[mine], copies[mine], some))
+                    elif size in shards:
+                        yield answers(shards[size].answer(ids[mine], some))
         yield from finish()
 
     columns = placed.select("shard", "asks", "size", "id", "copies", "vector")

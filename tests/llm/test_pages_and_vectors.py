@@ -49,6 +49,18 @@ def test_vectors_match_all_pairs(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_vectors_of_two_lengths_in_small_batches(spark):
+    rows = [(2 * i + size - 2, [1.0, i / 1000] + [0.0] * (size - 2)) for i in range(60) for size in (2, 3)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(i, 59, i % 2) for i in range(120)]
+
+
 def test_graph_search_recall():
     random = np.random.default_rng(1)
     vectors = embeddings.unit(random.standard_normal((2000, 24)))
