@@ -26,18 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id.
+    """Keep one row of each group of near-duplicates, the one with the smallest id.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Rows that share an id are judged by their own texts; rows without an id all stay.
     """
-    found = simhash.near_duplicates(docs)
-    copies = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    single = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return single
-    return single.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        single.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    row = unused(docs, "row_number")
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        numbered = docs.withColumn(row, F.col("doc_id"))
+    else:
+        numbered = stored(docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), "numbered")
+    found = simhash.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    grouped = stored(found.join(numbered.select(row, "doc_id"), row), "grouped")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first")).select(F.col("first")[row].alias(row))
+    copies = stored(grouped.select(row).join(first, row, "left_anti"), "copies")
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

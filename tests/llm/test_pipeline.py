@@ -16,3 +16,12 @@ def test_stages(spark, data_root):
         docs = kept
     packed = corpus_pipeline.run(spark, location)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(60)) for word in ("river", "permit", "gauge"))
+    rows = [(1, one), (5, one), (5, two), (5, three), (5, three), (7, two), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (5, two), (5, three), (None, one), (None, one)], key=str)
