@@ -1,14 +1,15 @@
 """Secret scans over an inverted index of trigrams.
 
-Each rule is a regular expression with a Boolean trigram query that every match
-satisfies. The index holds, for the trigrams the rules ask about, which documents
-contain them in either case; intersecting its postings leaves the documents worth
-searching, and only those are searched with the expression. A rule without
+Each rule is a regular expression, from which a Boolean trigram query is derived that
+every match satisfies. The index holds, for the trigrams the rules ask about, which
+documents contain them in either case; intersecting its postings leaves the documents
+worth searching, and only those are searched with the expression. A rule without
 mandatory trigrams searches every document. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,32 +17,100 @@ from pyspark.sql import functions as F
 
 from permitmap.llm.texts import load, stored, unused
 
+# Stands for text that a pattern leaves open.
+GAP = "\0"
+# Alternatives followed up in a pattern; a part that would make more counts as open.
+MOST_ALTERNATIVES = 64
+CHARACTER_CLASS = re.compile(r"\[\^?(?:\\[^Qc]|[^]\[\\&])+\]")
+OPEN_ESCAPE = re.compile("x[0-9a-fA-F]{2}|[dDwWsSbB]")
+QUANTIFIER = re.compile(r"(?:([?*+])|\{(\d+)(?:,\d*)?\})[?+]?")
+
+
+def required_words(pattern: str) -> list[list[str]]:
+    """Alternatives, each a list of literals of three characters or more; every match of
+    ``pattern`` contains all literals of one of them, in either case.
+
+    Empty if a match needs no literal, or if the pattern has syntax that is not followed
+    here (look-around, back references, flags other than a leading ``(?i)``).
+    """
+    at = 4 if pattern.startswith("(?i)") else 0
+
+    def atom() -> list[str]:
+        nonlocal at
+        char, at = pattern[at], at + 1
+        if char == "(":
+            if pattern.startswith("?", at):
+                if not pattern.startswith("?:", at):
+                    raise ValueError(pattern)
+                at += 2
+            inside = choice()
+            if not pattern.startswith(")", at):
+                raise ValueError(pattern)
+            at += 1
+            return inside
+        if char == "[":
+            found = CHARACTER_CLASS.match(pattern, at - 1)
+            if not found:
+                raise ValueError(pattern)
+            at = found.end()
+            return [GAP]
+        if char == "\\":
+            if found := OPEN_ESCAPE.match(pattern, at):
+                at = found.end()
+                return [GAP]
+            char, at = pattern[at:at + 1], at + 1
+            if not char.isascii() or char.isalnum() or not char:
+                raise ValueError(pattern)
+            return [char]
+        if char in "?*+{":
+            raise ValueError(pattern)
+        return [GAP if char in ".^$" or not char.isascii() else char.lower()]
+
+    def choice() -> list[str]:
+        nonlocal at
+        done, texts = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, texts, at = done + texts, [""], at + 1
+                continue
+            part = atom()
+            if found := QUANTIFIER.match(pattern, at):
+                at = found.end()
+                part = [GAP] if found[1] in ("?", "*") or found[2] and not int(found[2]) else [p + GAP for p in part]
+            if len(texts) * len(part) > MOST_ALTERNATIVES:
+                part = [GAP]
+            texts = [t + p for t in texts for p in part]
+        return done + texts
+
+    try:
+        texts = choice()
+    except ValueError:
+        return []
+    words = [[w for w in t.split(GAP) if len(w) > 2] for t in texts]
+    return words if at == len(pattern) and all(words) else []
+
 
 @dataclass(frozen=True)
 class SecretRule:
     """A kind of secret.
 
     ``pattern`` is matched from left to right without overlaps; a match counts if
-    its ``group`` has ``least`` characters. ``words`` lists alternatives, each a list of
-    literals (lower case, three characters or more) that a match contains: the rule's
-    trigram query is that all trigrams of one alternative occur. No ``words``: no
-    mandatory trigrams.
+    its ``group`` has ``least`` characters.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
-    words: tuple[tuple[str, ...], ...] = ()
 
     def query(self) -> list[list[str]]:
-        return [sorted({w[i:i + 3] for w in words for i in range(len(w) - 2)}) for words in self.words]
+        """Lists of trigrams; a match contains all trigrams of one list. Empty: no trigram is mandatory."""
+        return [sorted({w[i:i + 3] for w in words for i in range(len(w) - 2)}) for words in required_words(self.pattern)]
 
 
 RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-               2, 12, (("password",), ("passwd",), ("secret",), ("token",), ("api", "key"))),
-    SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18, (("akia",),)),
+    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18),
     SecretRule("hex", r"[0-9a-f]+", 0, 16),
 )
 REDACTED = "[REDACTED]"
@@ -51,13 +120,13 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """``(trigram, key)`` for each of ``trigrams`` that a document of ``docs(key, text)``
     contains in either case."""
     lowered = docs.select("key", F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("text"))
-    found = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(F.col("text"), t))
+    found = F.filter(F.array(*map(F.lit, trigrams)).cast("array<string>"), lambda t: F.contains(F.col("text"), t))
     return lowered.select("key", F.explode(found).alias("trigram"))
 
 
 def candidates(postings: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     """``(key, rules)``: the rules whose trigram query each document satisfies."""
-    indexed = [r for r in rules if r.words]
+    indexed = [r for r in rules if r.query()]
     sets = postings.groupBy("key").agg(F.collect_set("trigram").alias("held"))
 
     def holds(rule: SecretRule) -> Column:
@@ -67,7 +136,7 @@ def candidates(postings: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
             met = met | (F.size(F.array_intersect("held", wanted)) == len(alternative))
         return met
 
-    kinds = F.array_compact(F.array(*[F.when(holds(r), F.lit(r.kind)) for r in indexed]))
+    kinds = F.array_compact(F.array(*[F.when(holds(r), F.lit(r.kind)) for r in indexed]).cast("array<string>"))
     return sets.select("key", kinds.alias("rules")).where(F.size("rules") > 0)
 
 
@@ -106,7 +175,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[SecretRule, .
     postings = stored(trigram_postings(keyed.select(F.col(key).alias("key"), whole.alias("text")), wanted), "postings")
     joined = keyed.join(candidates(postings, rules).withColumnsRenamed({"key": key, "rules": met}), key, "left")
     none = F.array().cast("array<struct<begin:int,rank:int,kind:string,until:int>>")
-    spans = [F.when(F.array_contains(met, r.kind) if r.words else F.regexp_like(whole, F.lit(r.pattern)), rule_spans(whole, r, i)).otherwise(none)
+    spans = [F.when(F.array_contains(met, r.kind) if r.query() else F.regexp_like(whole, F.lit(r.pattern)), rule_spans(whole, r, i)).otherwise(none)
              for i, r in enumerate(rules)]
     return joined.select(*kept, F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans])).alias(out))
 
