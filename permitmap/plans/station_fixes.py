@@ -1,4 +1,4 @@
-"""Corrections to the source stations: missing format codes and missing inventory wells."""
+"""Corrections to the source stations: missing format codes and missing inventory links."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ def nearest_inventory_well(spark: SparkSession, location: str) -> DataFrame:
     with its distance in metres, for staff to confirm."""
     src = load_sources(spark, location)
     stations = route_stations(src).where("wi_id IS NULL").selectExpr("stn_id", "shape_x AS x", "shape_y AS y")
-    wells = inventory_rows(src).selectExpr("wi_id", "shape_x AS x", "shape_y AS y").where("wi_id IS NOT NULL")
-    return nearest(stations, wells, "stn_id", "wi_id")
+    inventory = inventory_rows(src).selectExpr("wi_id", "shape_x AS x", "shape_y AS y").where("wi_id IS NOT NULL")
+    return nearest(stations, inventory, "stn_id", "wi_id")
 
 
 def station_format_salvage(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:

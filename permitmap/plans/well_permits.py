@@ -33,7 +33,6 @@ from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
 from permitmap.operators.relational import skew_safe_join
 from permitmap.operators.spatial import locate, to_degrees
-from permitmap.sources.checkpoints import materialize
 from permitmap.sources.layers import WELL_PERMIT, conform
 from permitmap.sources.snapshot import replace_layers
 from permitmap.sources.tables import Sources, load_sources
@@ -172,27 +171,35 @@ def with_movement(rows: DataFrame) -> DataFrame:
     })
 
 
-def with_salvage(rows: DataFrame, legacy: bool = False) -> DataFrame:
-    """Infer a format for rows whose new format is missing but whose raw values
-    are both present, and build the salvage point from it."""
-    candidate = (F.col("diag_coord_code").isNull() & F.col("diag_raw_longitude").isNotNull()
-                 & F.col("diag_raw_latitude").isNotNull())
+def salvage_candidate() -> F.Column:
+    """Whether a row lacks its new format but has both raw values."""
+    return (F.col("diag_coord_code").isNull() & F.col("diag_raw_longitude").isNotNull()
+            & F.col("diag_raw_latitude").isNotNull())
+
+
+def with_inferred_format(rows: DataFrame, legacy: bool = False) -> DataFrame:
+    """The format that the values of rows without one fit, and its status."""
     rows = rows.withColumn(
         "diag_coord_code_salvage",
-        F.when(candidate, C.infer_format("diag_raw_longitude", "diag_raw_latitude", legacy=legacy)),
+        F.when(salvage_candidate(), C.infer_format("diag_raw_longitude", "diag_raw_latitude", legacy=legacy)),
     )
-    rows = rows.withColumn(
+    return rows.withColumn(
         "diag_status_coord_code_salvage",
         F.when(F.col("diag_coord_code_salvage").isNotNull(),
                F.when(F.col("diag_coord_code_salvage").isin(*C.FORMATS), F.lit(C.VALID)).otherwise(F.lit(C.INVALID))),
     )
+
+
+def with_salvage(rows: DataFrame, legacy: bool = False) -> DataFrame:
+    """Infer missing formats and build the salvage point from them."""
+    rows = with_inferred_format(rows, legacy)
     rows = locate(rows, "diag_raw_longitude", "diag_raw_latitude", "diag_coord_code_salvage", route_out=None,
                   x_out="diag_shape_salvage_x", y_out="diag_shape_salvage_y")
     rows = to_degrees(rows, "diag_shape_salvage_x", "diag_shape_salvage_y",
                       "diag_longitude_salvage", "diag_latitude_salvage")
     return rows.withColumn(
         "diag_status_shape_salvage",
-        F.when(candidate, C.shape_status("diag_shape_salvage_x")),
+        F.when(salvage_candidate(), C.shape_status("diag_shape_salvage_x")),
     )
 
 
@@ -214,10 +221,11 @@ def completion_reports(src: Sources) -> DataFrame:
 
 def permit_rows(projects: DataFrame, src: Sources) -> DataFrame:
     """Fan projects out to one row per completion report of the first station;
-    a project with a very large number of reports is salted over several tasks."""
+    a project with a very large number of reports is salted over several tasks.
+    ``cur_id`` and ``cmplnc_item_id`` together identify a row."""
     reports = completion_reports(src)
     return skew_safe_join(projects, reports, ["cur_id", "stn_id"], "left", hot_side="right",
-                          counts_from=reports.select("cur_id", "stn_id")).drop("cmplnc_item_id")
+                          counts_from=reports.select("cur_id", "stn_id"))
 
 
 def build_well_permit(src: Sources, legacy: bool = False, keep_cur_id: bool = False,
@@ -258,9 +266,12 @@ DIAGNOSTIC_COLUMNS = (
 
 def build_diagnostics(src: Sources) -> DataFrame:
     """The diagnostic table: the well permit rows (no coordinate filter) with
-    ``row_id``, ``cur_id``, both points, salvage and all statuses."""
+    ``row_id``, ``cur_id``, both points, salvage and all statuses.
+
+    Row ids number the permits and their completion reports in order, so layers built
+    from the table at different times agree on them while the sources are the same."""
     rows = permit_rows(diagnostic_projects(src), src)
-    rows = assign_row_ids(rows, "row_id")
+    rows = assign_row_ids(rows, "row_id", order_by=["cur_id", "cmplnc_item_id"])
     attrs = [f.name for f in WELL_PERMIT.attributes]
     return rows.select("row_id", "cur_id", "shape_x", "shape_y", *attrs, *DIAGNOSTIC_COLUMNS)
 
@@ -272,7 +283,7 @@ def well_permit_diagnostics(spark: SparkSession, location: str) -> DataFrame:
 
 def well_position_status(spark: SparkSession, location: str) -> DataFrame:
     """Grade each well permit's new (station) and old (application) position."""
-    rows = diagnostic_projects(load_sources(spark, location))
+    rows = with_position_statuses(with_old_position(permit_projects(load_sources(spark, location))))
     return rows.select(
         "cur_id", "stn_id", "diag_raw_longitude", "diag_raw_latitude", "diag_coord_code",
         "diag_longitude", "diag_latitude", "shape_x", "shape_y", "diag_status_shape",
@@ -309,7 +320,9 @@ def movement_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def diagnostic_status_counts(spark: SparkSession, location: str) -> DataFrame:
     """Row counts of the diagnostic table per movement, position and salvage status."""
-    diag = build_diagnostics(load_sources(spark, location))
+    src = load_sources(spark, location)
+    graded = with_inferred_format(with_movement(with_position_statuses(with_old_position(permit_projects(src)))))
+    diag = permit_rows(graded, src)
     keys = ["diag_status_move", "diag_status_ll", "diag_status_ll_old", "diag_status_coord_code_salvage"]
     return diag.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -406,7 +419,7 @@ def build_movement_relates(lines: DataFrame, diag: DataFrame) -> DataFrame:
 
 def movement_relates(spark: SparkSession, location: str) -> DataFrame:
     """One-to-one relates from each movement line to its old and new points."""
-    diag = materialize(build_diagnostics(load_sources(spark, location)))
+    diag = build_diagnostics(load_sources(spark, location))
     return build_movement_relates(build_movement_lines(build_movement_segments(diag)), diag)
 
 
@@ -430,9 +443,9 @@ def shown(layer: DataFrame, *first: str) -> DataFrame:
 
 def diagnostic_point_layers(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Publish the diagnostics as three point layers, at each permit's new, old and
-    salvaged position; returns them with a ``layer`` column. One build feeds all three,
-    so a permit has the same ``row_id`` in each."""
-    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
+    salvaged position; returns them with a ``layer`` column. A permit has the same
+    ``row_id`` in each, and in the movement lines."""
+    diag = build_diagnostics(load_sources(spark, location)).drop("cur_id")
     names = {f"well_permit_{which}": which for which in ("new", "old", "salvage")}
     layers = replace_layers(spark, {name: geometry_layer(diag, which) for name, which in names.items()}, store_root)
     return reduce(DataFrame.unionByName, [
@@ -448,6 +461,6 @@ def diagnostic_attribute_export(spark: SparkSession, location: str, store_root:
 
 def movement_line_layer(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Publish the movement lines with every diagnostic attribute."""
-    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
+    diag = build_diagnostics(load_sources(spark, location)).drop("cur_id")
     lines = append_attributes(build_movement_lines(build_movement_segments(diag)).drop("vertex_count"), diag)
     return shown(replace_layers(spark, {"well_permit_movement": lines}, store_root)["well_permit_movement"], "row_id", "line")

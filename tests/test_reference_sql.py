@@ -54,7 +54,8 @@ SQL = oracles.reference_sql()
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(SQL) == set(QUERIES) | set(LAYERS)
+    with_own_test = {"allocation_totals_by_basin"}
+    assert set(SQL) == set(QUERIES) | set(LAYERS) | with_own_test
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -21,6 +21,29 @@ def test_default_ids_are_unique(spark):
     assert out.select("objectid").distinct().count() == 5000
 
 
+def test_ids_by_key_do_not_depend_on_partitions(spark):
+    rows = [(i % 7, None if i % 5 == 0 else i % 3, f"v{i % 40}") for i in range(600)]
+    df = spark.createDataFrame(rows, "a int, b int, c string")
+    found = []
+    for partitions, shuffles in ((1, 3), (5, 11), (9, 1)):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        found.append(sorted(map(tuple, assign_row_ids(df.repartition(partitions), "id", order_by=["a", "b"]).select("id", "a", "b", "c").collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert found[0] == found[1] == found[2]
+    assert [r[0] for r in found[0]] == list(range(1, 601))
+    assert [r[1] for r in found[0]] == sorted(r[1] for r in found[0])
+
+
+def test_lines_and_points_built_apart_share_their_row_ids(spark, sf001, tmp_path):
+    root = str(tmp_path / "layers")
+    points = {r["row_id"]: (r["shape_x"], r["shape_y"]) for r in W.diagnostic_point_layers(spark, sf001, root).where("layer = 'old'").collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    lines = W.movement_line_layer(spark, sf001, root).select("row_id", "line").collect()
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert lines
+    assert all(points[r["row_id"]] == tuple(r["line"][0]) for r in lines)
+
+
 def test_empty_layers_carry_declared_schemas(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path / "s"))
     run = L.create_empty_layers(spark, store)

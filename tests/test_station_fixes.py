@@ -1,4 +1,4 @@
-"""Nearest wells against brute force, and format codes that bring stations back."""
+"""The nearest well against brute force, and format codes that bring stations back."""
 
 import random
 
@@ -45,9 +45,9 @@ def test_nearest_without_partners(spark):
 def test_nearest_inventory_well(spark, sf001):
     found = [tuple(r) for r in station_fixes.nearest_inventory_well(spark, sf001).collect()]
     src = load_sources(spark, sf001)
-    wells = [tuple(r) for r in inventory_rows(src).where("shape_x IS NOT NULL").select("wi_id", "shape_x", "shape_y").collect()]
+    inventory = [tuple(r) for r in inventory_rows(src).where("shape_x IS NOT NULL").select("wi_id", "shape_x", "shape_y").collect()]
     stations = coordinates.route_stations(src).where("wi_id IS NULL AND shape_x IS NOT NULL").select("stn_id", "shape_x", "shape_y")
-    _check(found, [tuple(r) for r in stations.collect()], wells)
+    _check(found, [tuple(r) for r in stations.collect()], inventory)
 
 
 def test_salvaged_stations_are_located_again(spark, sf001, tmp_path):
