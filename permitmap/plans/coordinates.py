@@ -95,7 +95,7 @@ def grid_cell_keys(spark: SparkSession, location: str, cell: float = 1000.0,
     df = route_stations(load_sources(spark, location)).where(F.col("route").isNotNull())
     points = layout.with_grid_cells(df.select("stn_id", "route", "shape_x", "shape_y"), cell=cell)
     store = LayerStore(spark, store_root)
-    run = store.publish({"station_grid": layout.cluster_by_key(points, ["cell_x", "cell_y"])})
+    run = store.publish({"station_grid": layout.cluster_by_grid(points)})
     return store.read("station_grid", run).select("stn_id", "cell_x", "cell_y")
 
 

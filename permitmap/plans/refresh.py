@@ -13,9 +13,8 @@ from permitmap.operators.ids import assign_row_ids
 from permitmap.plans.erp import erp_layers, erp_site_rows, legacy_losses
 from permitmap.plans.inventory import build_well_inventory
 from permitmap.plans.stations import build_reg_station, distinct_station_rows
-from permitmap.plans.well_permits import build_well_permit, permit_projects
-from permitmap.sources import layout
-from permitmap.sources.snapshot import LayerStore
+from permitmap.plans.well_permits import build_diagnostics, build_well_permit, export_attributes, permit_projects
+from permitmap.sources.snapshot import INDEX, LayerStore
 from permitmap.sources.tables import Sources, load_sources
 
 PUBLISHED_LAYERS = (
@@ -23,16 +22,6 @@ PUBLISHED_LAYERS = (
     "reg_station", "well_inventory", "well_permit",
 )
 
-# Lookup keys each published layer is sorted on (within each file) and given
-# Bloom filters for when it is written.
-LAYER_KEYS: dict[str, list[str]] = {
-    "erp_site": ["project_number"],
-    "reg_station": ["fluwid"],
-    "well_inventory": ["wi_id"],
-    "well_permit": ["permit_number"],
-}
-
-
 def publish_all_layers(src: Sources, store: LayerStore) -> str:
     """Build and publish the eight layers as one snapshot run; returns its id.
 
@@ -47,9 +36,7 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
         "well_inventory": build_well_inventory(src),
         "well_permit": build_well_permit(src),
     }
-    layouts = {name: (lambda df, k=keys: layout.sort_within_files(df, k)) for name, keys in LAYER_KEYS.items()}
-    options = {name: layout.bloom_options(keys) for name, keys in LAYER_KEYS.items()}
-    return store.publish(layers, layouts, write_options=options)
+    return store.publish(layers)
 
 
 def layer_counts(store: LayerStore, run_id: str) -> DataFrame:
@@ -102,25 +89,23 @@ def object_id_assignment(spark: SparkSession, location: str) -> DataFrame:
     return assign_row_ids(sites)
 
 
-# Source tables laid out for key lookups, with the keys each is sorted on.
-KEY_LAYOUTS: dict[str, tuple[str, list[str]]] = {
-    "stations_by_fluwid": ("stn", ["fl_unq_well_id"]),
-    "projects_by_permit_number": ("reg_proj", ["full_app_no"]),
-    "inventory_by_wi_id": ("well_inv", ["wi_id"]),
-    "inventory_by_state_id": ("well_inv", ["state_id"]),
-}
-
-
 def key_sorted_layout(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
-    """Write station, project and inventory records sorted by their lookup keys
-    (with Bloom filters on the keys) and report each written file's key range."""
+    """Publish the layers that staff search by key, and report how well lookups skip files.
+
+    One row per layer and lookup column: its distinct values, the layer's files, and how
+    many of these hold a value on average and at most. The layers are sorted by their first
+    key; an index finds the files for the others.
+    """
     src = load_sources(spark, location)
     store = LayerStore(spark, store_root)
-    layers = {name: layout.cluster_by_key(src[table], keys) for name, (table, keys) in KEY_LAYOUTS.items()}
-    run = store.publish(layers, write_options={n: layout.bloom_options(k) for n, (_, k) in KEY_LAYOUTS.items()})
-    parts = [
-        layout.file_key_ranges(store.read(name, run), keys[0]).select(
-            F.lit(name).alias("layer"), F.lit(keys[0]).alias("key"), "file", "rows", "min_key", "max_key")
-        for name, (_, keys) in KEY_LAYOUTS.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    run = store.publish({"well_inventory": build_well_inventory(src), "well_permit": build_well_permit(src),
+                         "well_permit_export": export_attributes(build_diagnostics(src)).drop("cur_id")})
+    reports = []
+    for layer in ("well_inventory", "well_permit", "well_permit_export"):
+        index = store.read(f"{layer}{INDEX}", run)
+        files = index.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+        reports.append(files.groupBy("name").agg(
+            F.count(F.lit(1)).alias("distinct_values"), F.lit(len(store.read(layer, run).inputFiles())).alias("files"),
+            F.avg("n").alias("files_per_value"), F.max("n").alias("most_files"),
+        ).select(F.lit(layer).alias("layer"), F.col("name").alias("key"), "distinct_values", "files", "files_per_value", "most_files"))
+    return reduce(DataFrame.unionByName, reports)

@@ -149,6 +149,17 @@ ALL_LAYERS: dict[str, LayerSpec] = {
     "well_permit": WELL_PERMIT,
 }
 
+# Columns by which staff and maps look up single features. Files are sorted by the first;
+# every publication also writes an index from each value to the files that hold it.
+DIAGNOSTIC_KEYS = ("row_id", "permit_number", "fluwid")
+LOOKUP_KEYS: dict[str, tuple[str, ...]] = {
+    "erp_site": ("project_number", "site_id"),
+    "reg_station": ("fluwid", "station_id", "project_number"),
+    "well_inventory": ("wi_id", "state_id"),
+    "well_permit": ("permit_number", "fluwid"),
+    **{f"well_permit_{part}": DIAGNOSTIC_KEYS for part in ("new", "old", "salvage", "export", "movement")},
+}
+
 
 def _checked_sql(f: Field, layer: str) -> str:
     c = f"CAST(`{f.name}` AS {f.type.upper()})"

@@ -1,11 +1,12 @@
-"""File layouts that let readers skip files.
+"""File layouts and indexes that let readers skip files.
 
 ``cluster_by_key`` range-partitions a layer on its lookup keys and sorts within
 each file, so every file covers a narrow key range and Parquet's min/max
 statistics (plus optional Bloom filters) let a key lookup open only the files
-that can hold the key. The grid cells of :func:`with_grid_cells` serve as keys for
-spatial lookups. It costs one range shuffle of the layer at write time, paid once per
-refresh instead of on every read.
+that can hold the key. It costs one range shuffle of the layer at write time, paid once
+per refresh instead of on every read. A layer can be sorted by one key only; for its other
+keys :func:`key_files` lists the files that hold each value. For spatial lookups
+:func:`cluster_by_grid` gives every file a compact block of grid cells.
 """
 
 from __future__ import annotations
@@ -46,16 +47,34 @@ def with_grid_cells(df: DataFrame, x: str = "shape_x", y: str = "shape_y", cell:
     })
 
 
+def spread_bits_sql(value: str) -> str:
+    """The low 16 bits of ``value``, each followed by a zero bit."""
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        value = f"(({value} | shiftleft({value}, {shift})) & {mask}L)"
+    return value
+
+
+def cluster_by_grid(df: DataFrame, cx: str = "cell_x", cy: str = "cell_y", partitions: int | None = None) -> DataFrame:
+    """Deal out rows along a Z-order curve through their grid cells.
+
+    The curve visits neighbouring cells together in both directions, so a range of it is a
+    block, where sorting by one axis and then the other gives strips across the whole map.
+    A window then meets few files, whose statistics on both axes tell readers so. Rows
+    without a cell come first.
+    """
+    cells = [f"(CAST({c} AS BIGINT) + 32768 & 65535)" for c in (cx, cy)]
+    place = F.expr(f"{spread_bits_sql(cells[0])} | shiftleft({spread_bits_sql(cells[1])}, 1)")
+    return cluster_by_key(df.withColumn("__place", place), ["__place"], partitions).drop("__place")
+
+
+def key_files(layer: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``(name, value, file)``: for every value of the lookup columns ``keys``, the files
+    of a written layer that hold it, sorted so that a value is found in few of its own."""
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("value")) for k in keys]))
+    found = layer.select(values.alias("key"), F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"))
+    return cluster_by_key(found.select("key.*", "file").where("value IS NOT NULL").distinct(), ["name", "value"])
+
+
 def bloom_options(columns: list[str]) -> dict[str, str]:
     """Parquet writer options that add a Bloom filter on each lookup column."""
     return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
-
-
-def file_key_ranges(df: DataFrame, key: str) -> DataFrame:
-    """Per written file: its row count and key range, to show how well a layout
-    separates keys (non-overlapping ranges mean a lookup touches one file)."""
-    return (
-        df.select(F.input_file_name().alias("file"), F.col(key).cast("string").alias("k"))
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("k").alias("min_key"), F.max("k").alias("max_key"))
-    )

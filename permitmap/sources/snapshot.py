@@ -11,23 +11,34 @@ run that holds the layer they ask for, so
 * a rerun after a stop writes a fresh run and commits it, so exactly one
   complete snapshot is current and no reader ever sees a mix of two runs.
 
+Layers with declared lookup columns are written sorted by the first of them, together with
+an index of the others, whichever job publishes them; :meth:`LayerStore.lookup` then opens
+only the files that hold a value.
+
 All file operations go through Hadoop's FileSystem API, so the store works on
-HDFS, object stores and local paths alike. The store never deletes runs it did
-not write in the same call; retiring old runs is left to the operator.
+HDFS, object stores and local paths alike. :meth:`LayerStore.superseded_runs` lists the runs
+that hold no current layer. A store object removes such runs only if it published them
+itself (:meth:`LayerStore.retire`); those of other processes are the operator's to delete.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from permitmap.sources import layout
 from permitmap.sources.checkpoints import shared_warehouse
+from permitmap.sources.layers import LOOKUP_KEYS
 
 STORE_CONF = "spark.permitmap.store"
+# Ending of the name under which a layer's index is stored beside it.
+INDEX = "__keys"
 
 
 def default_store_root(spark: SparkSession) -> str:
@@ -50,6 +61,8 @@ class LayerStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        # Runs that this object has published.
+        self._published: set[str] = set()
 
     # ------------------------------------------------------------ paths
     def run_path(self, run_id: str) -> str:
@@ -72,14 +85,62 @@ class LayerStore:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
-    def read(self, layer: str, run_id: str | None = None) -> DataFrame:
-        """The layer in the newest committed run that holds it (or in ``run_id``)."""
-        runs = [run_id] if run_id else reversed(self.committed_runs())
-        for run in runs:
+    def run_of(self, layer: str) -> str:
+        """The newest committed run that holds the layer."""
+        for run in reversed(self.committed_runs()):
             if self._fs.exists(self._Path(self.layer_path(run, layer))):
-                return self.spark.read.parquet(self.layer_path(run, layer))
+                return run
         raise FileNotFoundError(f"no committed snapshot of {layer} in {self.root}")
 
+    def read(self, layer: str, run_id: str | None = None) -> DataFrame:
+        """The layer in the newest committed run that holds it (or in ``run_id``)."""
+        return self.spark.read.parquet(self.layer_path(run_id or self.run_of(layer), layer))
+
+    def lookup(self, layer: str, key: str, values: list, run_id: str | None = None) -> DataFrame:
+        """The layer's rows whose ``key`` is one of ``values``, from the files that hold them.
+
+        ``key`` must be one of the layer's declared lookup columns. Only the names of the
+        matching files pass through the driver.
+        """
+        if key not in LOOKUP_KEYS.get(layer, ()):
+            raise ValueError(f"{key} is no lookup column of {layer}")
+        run = run_id or self.run_of(layer)
+        rows = self.read(layer, run)
+        wanted = [F.lit(v).cast(rows.schema[key].dataType) for v in values]
+        index = self.read(f"{layer}{INDEX}", run).where((F.col("name") == key) & F.col("value").isin(*[w.cast("string") for w in wanted]))
+        files = [f"{self.layer_path(run, layer)}/{r['file']}" for r in index.select("file").distinct().collect()]
+        return (self.spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)).where(F.col(key).isin(*wanted))
+
+    # ---------------------------------------------------------- retiring
+    def superseded_runs(self) -> list[str]:
+        """Committed runs of which no layer is current any more, oldest first."""
+        seen, out = set(), []
+        for run in reversed(self.committed_runs()):
+            held = {st.getPath().getName() for st in self._fs.listStatus(self._Path(self.run_path(run)))}
+            if held <= seen:
+                out.append(run)
+            seen |= held
+        return out[::-1]
+
+    def retire(self, grace_seconds: float = 3600) -> list[str]:
+        """Remove this object's own superseded runs; returns their names.
+
+        A run stays for ``grace_seconds`` after the next one was committed, so that readers
+        which resolved it before can finish. Its commit marker goes first: should the
+        removal of the files fail, no reader finds a half-removed run.
+        """
+        runs, gone = self.committed_runs(), []
+        for run in self.superseded_runs():
+            if run not in self._published:
+                continue
+            following = self._fs.getFileStatus(self._marker(runs[runs.index(run) + 1])).getModificationTime() / 1000
+            if time.time() - following >= grace_seconds:
+                self._fs.delete(self._marker(run), False)
+                self._fs.delete(self._Path(self.run_path(run)), True)
+                self._published.discard(run)
+                gone.append(run)
+        return gone
+
     # ------------------------------------------------------------ writing
     def publish(
         self,
@@ -94,7 +155,8 @@ class LayerStore:
         A value may be a DataFrame or a function that receives a reader of the
         layers already written in this run (so derived layers read the written
         master instead of recomputing it). ``layouts`` optionally re-clusters a
-        layer before it is written. Any failure leaves the run uncommitted and is
+        layer before it is written; layers with declared lookup columns are sorted and
+        indexed by them. Any failure leaves the run uncommitted and is
         re-raised; the previously committed run stays current.
         """
         run = run_id or new_run_id()
@@ -105,12 +167,15 @@ class LayerStore:
 
         def write(name: str, value) -> None:
             df = value(written) if callable(value) else value
+            keys = [k for k in LOOKUP_KEYS.get(name, ()) if k in df.columns]
             if name in layouts:
                 df = layouts[name](df)
-            writer = df.write.mode("errorifexists")
-            for k, v in (write_options or {}).get(name, {}).items():
-                writer = writer.option(k, v)
-            writer.parquet(self.layer_path(run, name))
+            elif keys:
+                df = layout.sort_within_files(df, keys[:1])
+            options = layout.bloom_options(keys) | (write_options or {}).get(name, {})
+            df.write.mode("errorifexists").options(**options).parquet(self.layer_path(run, name))
+            if keys:
+                layout.key_files(written(name), tuple(keys)).write.parquet(self.layer_path(run, name + INDEX))
 
         # Independent layers are written as concurrent Spark jobs sharing the
         # executors; layers derived from written ones follow. Every write must
@@ -129,6 +194,7 @@ class LayerStore:
         out = self._fs.create(self._marker(run), False)
         out.write(bytearray(run.encode()))
         out.close()
+        self._published.add(run)
         return run
 
 

@@ -99,14 +99,9 @@ def test_object_ids_unique_per_site(spark, sf001):
     assert out.where("objectid IS NULL").count() == 0
 
 
-def test_key_sorted_layout_separates_key_ranges(spark, sf001, tmp_path):
-    rows = refresh.key_sorted_layout(spark, sf001, str(tmp_path / "layout")).collect()
-    by_layer = {}
-    for r in rows:
-        if r.min_key is not None:
-            by_layer.setdefault(r.layer, []).append((r.min_key, r.max_key))
-    assert set(by_layer) == set(refresh.KEY_LAYOUTS)
-    for ranges in by_layer.values():
-        ranges.sort()
-        for (a0, a1), (b0, b1) in zip(ranges, ranges[1:]):
-            assert a1 <= b0
+def test_key_sorted_layout_reports_every_lookup_column(spark, sf001, tmp_path):
+    rows = {(r.layer, r.key): r for r in refresh.key_sorted_layout(spark, sf001, str(tmp_path / "layout")).collect()}
+    assert set(rows) == {("well_inventory", "wi_id"), ("well_inventory", "state_id"), ("well_permit", "permit_number"), ("well_permit", "fluwid"),
+                         *(("well_permit_export", k) for k in ("row_id", "permit_number", "fluwid"))}
+    assert all(1 <= r.files_per_value <= r.most_files <= r.files for r in rows.values())
+    assert rows["well_permit_export", "row_id"].most_files == 1
