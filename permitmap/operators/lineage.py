@@ -115,42 +115,42 @@ def constraint_violations(cols: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def register_columns(catalog: DataFrame, batch: DataFrame) -> DataFrame:
-    """Append a batch of new columns to the catalog.
+def new_columns(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+    """A batch of new columns as the catalog stores them.
 
     Owner, table and column names are upper-cased (Unicode rules, no trimming);
     each batch row gets a fresh id, distinct and above the catalog's largest. A
     batch row that carries its own ``col_id`` fails the job.
     """
     top = catalog.agg(F.max("col_id")).first()[0] or 0
-    checked = batch.withColumn(
-        "col_id",
-        F.when(F.col("col_id").isNotNull(),
-               F.raise_error(F.concat(F.lit("a registered column may not carry an id: "),
-                                      F.col("col_id").cast("string")))).cast("bigint"),
-    )
-    fresh = checked.withColumn("col_id", F.coalesce("col_id", F.lit(top + 1) + F.monotonically_increasing_id()))
-    fresh = fresh.select(
-        "col_id", "stage",
+    given = F.raise_error(F.concat(F.lit("a registered column may not carry an id: "), F.col("col_id").cast("string")))
+    fresh = F.lit(top + 1) + F.monotonically_increasing_id()
+    return batch.select(
+        F.when(F.col("col_id").isNotNull(), given.cast("bigint")).otherwise(fresh).alias("col_id"), "stage",
         F.upper("owner_name").alias("owner_name"), F.upper("table_name").alias("table_name"),
         F.upper("column_name").alias("column_name"), "description", "comments",
     )
+
+
+def register_columns(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+    """The catalog with the :func:`new_columns` of a batch."""
+    fresh = new_columns(catalog, batch)
     return catalog.select(*fresh.columns).unionByName(fresh)
 
 
 def update_columns(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply edits keyed by ``col_id``; ``new_col_id``, when given, must equal
-    ``col_id`` (an id may not change). Edited names are upper-cased; a NULL in
-    an edit leaves that field unchanged. Columns without an edit are unchanged."""
-    edits = changes.withColumn(
-        "col_id",
-        F.when(F.col("new_col_id").isNotNull() & (F.col("new_col_id") != F.col("col_id")),
-               F.raise_error(F.concat(F.lit("a column id may not change: "), F.col("col_id").cast("string"))
-                             ).cast("bigint")).otherwise(F.col("col_id")),
-    ).select(
-        "col_id",
-        *[F.upper(c).alias(f"__new_{c}") for c in ("owner_name", "table_name", "column_name")],
-        *[F.col(c).alias(f"__new_{c}") for c in ("description", "comments")],
+    ``col_id`` (an id may not change), and a column may be edited once only. Edited names
+    are upper-cased; a NULL in an edit leaves that field unchanged. Columns without an edit
+    are unchanged."""
+    upper = ("owner_name", "table_name", "column_name")
+    once = changes.groupBy("col_id").agg(F.count(F.lit(1)).alias("edits"), *(F.max(c).alias(c) for c in ("new_col_id", *NAME_PARTS)))
+    name = F.col("col_id").cast("string")
+    edits = once.select(
+        F.when(F.col("edits") > 1, F.raise_error(F.concat(F.lit("a column is edited more than once: "), name)).cast("bigint"))
+        .when(F.col("new_col_id") != F.col("col_id"), F.raise_error(F.concat(F.lit("a column id may not change: "), name)).cast("bigint"))
+        .otherwise(F.col("col_id")).alias("col_id"),
+        *[(F.upper(c) if c in upper else F.col(c)).alias(f"__new_{c}") for c in NAME_PARTS],
         F.lit(True).alias("__edited"),
     )
     joined = catalog.join(edits, "col_id", "left")
@@ -159,3 +159,33 @@ def update_columns(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         *[F.coalesce(f"__new_{c}", c).alias(c) for c in NAME_PARTS],
         F.coalesce("__edited", F.lit(False)).alias("edited"),
     )
+
+
+def repaired(cols: DataFrame, maps: DataFrame) -> dict[str, DataFrame]:
+    """The catalog's tables with all keys holding, and what had to leave them.
+
+    Names are upper-cased. Columns of one stage with the same three names are one column:
+    the smallest id stays and takes over the others' edges. Columns with a missing name
+    are never merged. An edge stays if both its ends exist and it leads from source to
+    target or from target to derived; edges between the same columns become one, whose
+    ``rows`` says how many there were. ``quarantined_cols`` holds the merged columns with
+    the id that replaced them, ``quarantined_maps`` the broken edges as they were.
+    """
+    names = ["stage", "owner_name", "table_name", "column_name"]
+    upper = cols.withColumns({c: F.upper(c) for c in names[1:]})
+    first = upper.dropna(subset=names).groupBy(*names).agg(F.min("col_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    known = upper.join(first.drop("n"), names, "left").withColumn("kept_id", F.coalesce("kept_id", "col_id"))
+    rows = maps if "rows" in maps.columns else maps.withColumn("rows", F.lit(1).cast("bigint"))
+    for end in ("from", "to"):
+        side = known.select(F.col("col_id").alias(f"{end}_id"), F.col("kept_id").alias(f"{end}_kept"), F.col("stage").alias(f"{end}_stage"))
+        rows = rows.join(side, f"{end}_id", "left")
+    rows = rows.withColumn("holds", F.coalesce(F.expr(
+        f"(from_stage = '{SOURCE}' AND to_stage = '{TARGET}') OR (from_stage = '{TARGET}' AND to_stage = '{DERIVED}')"), F.lit(False)))
+    edges = rows.where("holds").groupBy(F.col("from_kept").alias("from_id"), F.col("to_kept").alias("to_id")).agg(
+        F.min("comments").alias("comments"), F.sum("rows").alias("rows"))
+    return {
+        "lineage_cols": known.where("kept_id = col_id").select(cols.columns),
+        "lineage_maps": edges,
+        "quarantined_cols": known.where("kept_id <> col_id").select(*cols.columns, "kept_id"),
+        "quarantined_maps": rows.where("NOT holds").select("from_id", "to_id", "comments", "rows"),
+    }
