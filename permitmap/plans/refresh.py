@@ -14,6 +14,7 @@ from permitmap.plans.erp import erp_layers, erp_site_rows, legacy_losses
 from permitmap.plans.inventory import build_well_inventory
 from permitmap.plans.stations import build_reg_station, distinct_station_rows
 from permitmap.plans.well_permits import build_diagnostics, build_well_permit, export_attributes, permit_projects
+from permitmap.sources.checkpoints import staged
 from permitmap.sources.snapshot import INDEX, LayerStore
 from permitmap.sources.tables import Sources, load_sources
 
@@ -39,6 +40,10 @@ def publish_all_layers(src: Sources, store: LayerStore) -> str:
     return store.publish(layers)
 
 
+# Tables that several layers, or several joins of one layer, read.
+SHARED_TABLES = ("reg_proj", "prty_role", "cmplnc_item", "stn", "proj_stn")
+
+
 def layer_counts(store: LayerStore, run_id: str) -> DataFrame:
     """Row count of every published layer of a run, read back from its files."""
     parts = [
@@ -50,9 +55,16 @@ def layer_counts(store: LayerStore, run_id: str) -> DataFrame:
 
 def refresh_all_layers(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Refresh every published point layer from one consistent read of the
-    sources and report each layer's row count."""
+    sources and report each layer's row count.
+
+    Tables that the layers join several times are read once, into copies that all layers
+    share, so extracts that are replaced meanwhile cannot mix."""
     store = LayerStore(spark, store_root)
-    run = publish_all_layers(load_sources(spark, location), store)
+    src = load_sources(spark, location)
+    with staged({name: src[name] for name in SHARED_TABLES}) as copies:
+        for name, copy in copies.items():
+            src = src.with_table(name, copy)
+        run = publish_all_layers(src, store)
     return layer_counts(store, run)
 
 

@@ -8,6 +8,11 @@ executor re-reads the checkpoint instead of recomputing with different ids.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +50,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint directory now and continue from the copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def staged(tables: dict[str, DataFrame], parallel: int = 4) -> Iterator[dict[str, DataFrame]]:
+    """Copies of ``tables`` in the checkpoint directory, removed when the block ends.
+
+    Each table is read once; what is done in the block reads the copies, which are columnar,
+    so filters and column selections still reach their scans.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    root = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+
+    def copied(name: str) -> DataFrame:
+        tables[name].write.parquet(f"{root}/{name}")
+        return spark.read.schema(tables[name].schema).parquet(f"{root}/{name}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            copies = list(pool.map(copied, tables))
+        yield dict(zip(tables, copies, strict=True))
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -100,3 +100,26 @@ def test_files_hold_compact_blocks_of_the_grid(spark):
     assert blocks < 0.7 * strips
     odd = spark.createDataFrame([(None, None), (-3, 70_000), (5, 5), (5, 5)], "cell_x long, cell_y long")
     assert sorted(map(str, layout.cluster_by_grid(odd).collect())) == sorted(map(str, odd.collect()))
+
+
+def test_a_refresh_reads_shared_tables_once(spark, sf001, tmp_path, monkeypatch):
+    import os
+    import shutil
+
+    from permitmap.plans import refresh
+
+    extracts = str(tmp_path / "extracts")
+    shutil.copytree(sf001, extracts)
+    build = refresh.publish_all_layers
+
+    def replaced_meanwhile(src, store):
+        for name in refresh.SHARED_TABLES:
+            os.rename(f"{extracts}/{name}.parquet", f"{extracts}/{name}.old")
+        return build(src, store)
+
+    monkeypatch.setattr(refresh, "publish_all_layers", replaced_meanwhile)
+    counts = {r["layer"]: r["rows"] for r in refresh.refresh_all_layers(spark, extracts, str(tmp_path / "layers")).collect()}
+    assert set(counts) == set(refresh.PUBLISHED_LAYERS) and all(counts.values())
+    from permitmap.sources.checkpoints import checkpoint_dir
+
+    assert not [f for f in os.listdir(checkpoint_dir(spark).removeprefix("file:")) if f.startswith("stage-")]
