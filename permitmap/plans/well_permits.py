@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from permitmap.functions import coords as C
 from permitmap.functions import geometry as G
 from permitmap.functions.codes import flag_sql, location_method_sql
+from permitmap.functions.geodesics import with_geodesic
 from permitmap.functions.projection import projected_points
 from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
@@ -366,25 +367,16 @@ def export_attributes(diag: DataFrame) -> DataFrame:
 def build_movement_lines(segments: DataFrame, spacing_m: float = 1000.0) -> DataFrame:
     """A line per movement segment following the geodesic from old to new.
 
-    Interior vertices lie about ``spacing_m`` apart on the great circle between the
-    end points' NAD83 positions - a spherical approximation of the ellipsoidal
-    geodesic - and are projected back to UTM 16N; the end points are the exact
-    segment ends. The UTM envelope bounds a segment's length, and so the vertices
+    Interior vertices lie about ``spacing_m`` apart on the ellipsoid's geodesic between the
+    end points' NAD83 positions and are projected back to UTM 16N; the end points are the
+    exact segment ends. The UTM envelope bounds a segment's length, and so the vertices
     that a row builds in place.
     """
     seg = to_degrees(segments, "x_old", "y_old", "__lon0", "__lat0", decimals=None)
     seg = to_degrees(seg, "x_new", "y_new", "__lon1", "__lat1", decimals=None)
-    unit = "array(cos(radians({0})) * cos(radians({1})), cos(radians({0})) * sin(radians({1})), sin(radians({0})))"
-    seg = seg.withColumns({
-        "__n": F.expr(f"CAST(greatest(1, ceil(hypot(x_new - x_old, y_new - y_old) / {spacing_m!r}D)) AS INT)"),
-        "__p0": F.expr(unit.format("__lat0", "__lon0")),
-        "__p1": F.expr(unit.format("__lat1", "__lon1")),
-    })
-    # Points of the chord between both ends, seen from the centre, lie on the great circle.
-    chord = "transform(slice(sequence(0, __n), 2, __n - 1), k -> zip_with(__p0, __p1, (u, v) -> u + (v - u) * k / __n))"
-    degrees = (f"transform({chord}, v -> struct(degrees(atan2(v[1], v[0])) AS lon, "
-               "degrees(atan2(v[2], hypot(v[0], v[1]))) AS lat))")
-    line = f"concat(array(struct(x_old AS x, y_old AS y)), {projected_points(degrees)}, array(struct(x_new AS x, y_new AS y)))"
+    seg = seg.withColumn("__n", F.expr(f"CAST(greatest(1, ceil(hypot(x_new - x_old, y_new - y_old) / {spacing_m!r}D)) AS INT)"))
+    seg = with_geodesic(seg, "__lon0", "__lat0", "__lon1", "__lat1", "__n", "__between")
+    line = f"concat(array(struct(x_old AS x, y_old AS y)), {projected_points('__between')}, array(struct(x_new AS x, y_new AS y)))"
     return seg.select("row_id", F.expr(line).alias("line"), (F.col("__n") + 1).alias("vertex_count"))
 
 
