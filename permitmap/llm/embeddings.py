@@ -21,8 +21,12 @@ from permitmap.operators.graph import connected_components
 MIN_COSINE = 0.9
 # A shard's vectors and graph must fit in a worker's memory.
 SHARD_ROWS = 200_000
+# Smaller tables are split further for more tasks, but not below this: every shard gets a copy of all vectors.
+LEAST_SHARD_ROWS = 8_000
 # Beams that are still full of links at this width give way to a scan of the shard.
 WIDEST_BEAM = 256
+# Vectors that a scan compares with the whole shard at once.
+SCAN_ROWS = 64
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -37,7 +41,7 @@ class Shard:
     def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, cosine: float):
         self.ids, self.copies, self.exact, self.cosine = ids, copies, unit(vectors), cosine
         self.index = Index(self.exact)
-        self.beam = self.index.audited_beam(cosine)
+        self.beam = self.index.audited_beam(cosine, widest=WIDEST_BEAM)
         self.label = np.arange(len(ids))
 
     def linked(self, queries: np.ndarray) -> list[np.ndarray]:
@@ -47,8 +51,9 @@ class Shard:
         single = queries.astype(np.float32)
         while len(left):
             if beam > min(WIDEST_BEAM, len(self.ids) - 1):
-                for at in left:
-                    out[at] = np.flatnonzero(self.exact @ queries[at] >= self.cosine)
+                for some in np.split(left, range(SCAN_ROWS, len(left), SCAN_ROWS)):
+                    for at, near in zip(some, queries[some] @ self.exact.T >= self.cosine, strict=True):
+                        out[at] = np.flatnonzero(near)
                 break
             sims, rows = self.index.search(single[left], beam)
             full = sims.min(1) >= slack
@@ -87,7 +92,8 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, shard_rows: int
     rows = rows.withColumn("hash", F.xxhash64("vector"))
     distinct = stored(rows.where("vector IS NOT NULL").groupBy("hash", "vector")
                       .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id IS NOT NULL"), "vectors")
-    shards = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-distinct.count() // shard_rows))
+    rows_to_place = distinct.count()
+    shards = max(1, -(-rows_to_place // shard_rows), min(vectors.sparkSession.sparkContext.defaultParallelism, -(-rows_to_place // LEAST_SHARD_ROWS)))
     placed = (distinct.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
               .withColumn("asks", F.pmod(F.xxhash64("id"), F.lit(shards)) != F.col("shard"))
               .withColumn("size", F.size("vector")))

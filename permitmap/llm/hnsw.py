@@ -146,9 +146,11 @@ class Index:
         sims, ids = last.search(queries, best, min(beam, last.size))
         return sims, np.where(ids >= 0, self.order[ids], -1)
 
-    def audited_beam(self, cosine: float, recall: float = 0.99, sample: int = 256, start: int = 8, seed: int = 2) -> int:
+    def audited_beam(self, cosine: float, recall: float = 0.99, sample: int = 256, start: int = 8, seed: int = 2,
+                     widest: int = 256) -> int:
         """The narrowest beam (doubling from ``start``) that passes an audit: vectors of the
-        index, turned away until their cosine is just ``cosine``, must find their origin."""
+        index, turned away until their cosine is just ``cosine``, must find their origin. If
+        none up to ``widest`` does, the next one is returned without an audit."""
         random = np.random.default_rng(seed)
         picked = random.choice(len(self.vectors), min(sample, len(self.vectors)), replace=False)
         origin = self.vectors[picked]
@@ -157,7 +159,7 @@ class Index:
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
         queries = cosine * origin + np.float32(np.sqrt(1 - cosine * cosine)) * away
         beam = start
-        while beam < len(self.vectors):
+        while beam < len(self.vectors) and beam <= widest:
             sims, rows = self.search(queries, beam)
             # Another vector may be as near to the query as its origin, with copies around.
             found = (rows == self.order[picked][:, None]).any(1) | (sims.min(1) >= cosine)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitmap.llm.texts import load, slices
+from permitmap.llm.texts import load, slices, unused
 
 BUCKETS = 1 << 14
 # Labelled rows that the model is fitted on, in expectation, drawn by a hash of the text.
@@ -105,7 +105,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """
     keep = keep if keep is not None else [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    picked = docs.select(*[F.col(c) for c in keep], F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("__text"))
+    picked = docs.select(*[F.col(c) for c in keep], F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias(unused(docs, "known_text")))
     schema = docs.select(*keep, F.lit("").cast("string").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     for field in schema:
         field.nullable = True

@@ -1,35 +1,35 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the range.
 
-Because the threshold is the same for every text, sketches of different texts can
-be merged by union, and the share of one sketch found in another estimates how
-much of the one text the other contains, however unequal their lengths. A short
-text with few hashes below the threshold keeps its 16 smallest ones instead, which a
-union of sketches preserves as well.
+Because the threshold is the same for every text, the sketch of several texts together is
+the union of theirs, and the share of one sketch found in another estimates how much of the
+one text the other contains, however unequal their lengths.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitmap.llm.texts import load, shingle_hashes, with_ranges
+from permitmap.llm.texts import shingle_hashes
 
 SHINGLE_WORDS = 5
-# One shingle hash in eight is kept.
-SCALE = 8
-# Kept at least, where a text has as many.
-LEAST = 16
+# One shingle hash in four is kept.
+SCALE = 4
 
 
 def sketch(text: str | None, size: int = SHINGLE_WORDS, scale: int = SCALE) -> np.ndarray:
     """The distinct kept hashes of a text, as ascending 32-bit numbers."""
-    hashes = np.unique((shingle_hashes(text, size) >> np.uint64(32)).astype(np.uint32))
-    return hashes[:max(LEAST, int(np.searchsorted(hashes, np.uint32((1 << 32) // scale - 1), "right")))]
+    hashes = (shingle_hashes(text, size) >> np.uint64(32)).astype(np.uint32)
+    return np.unique(hashes[hashes < np.uint32((1 << 32) // scale)])
+
+
+def merged(*sketches: np.ndarray) -> np.ndarray:
+    """The sketch of several texts together."""
+    return np.unique(np.concatenate([np.empty(0, np.uint32), *sketches]))
 
 
 def to_text(values: np.ndarray) -> str:
@@ -41,19 +41,12 @@ def from_text(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), ">u4")
 
 
-def complete_to(values: np.ndarray, scale: int = SCALE) -> int:
-    """The highest hash up to which a sketch holds all of its text's hashes."""
-    return max(int(values[-1]), (1 << 32) // scale - 1) if len(values) >= LEAST else (1 << 32) - 1
-
-
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shorter text's shingles that the longer one has too.
+    """Estimated share of the smaller sketch's shingles that the other text has too.
 
-    Only hashes up to which both sketches are complete count. Two sketches without
-    hashes (texts without words) are alike (1); one such sketch is unlike any other.
+    Two sketches without hashes (texts of few words, or none) are alike (1); one such
+    sketch is unlike any other.
     """
-    limit = min(complete_to(a), complete_to(b))
-    a, b = a[a <= limit], b[b <= limit]
     small = min(len(a), len(b))
     if not small:
         return float(len(a) == len(b))
@@ -72,63 +65,3 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", out: str = "finge
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*kept, out])
 
     return docs.select(*kept).mapInArrow(add, schema)
-
-
-def in_order(docs: DataFrame, key: str, partitions: int) -> DataFrame:
-    """``docs(key, text)`` dealt out in ascending ranges of ``key``, with successors.
-
-    Each range is one sorted partition and ends with the row that follows it (for
-    the last range: the very first row), marked by ``follows``. Rows with a null
-    key come first; equal keys are ordered by a hash of their text. Only range
-    limits and one key per range pass through the driver.
-    """
-    ranged, ranges = with_ranges(docs.select(key, "text"), key, partitions, "__range")
-    ranged = ranged.withColumn("__rank", F.struct(key, F.xxhash64("text")))
-    firsts = sorted(((r["__range"], r["first"]) for r in ranged.groupBy("__range").agg(F.min("__rank").alias("first")).collect()))
-    places = [n for n, _ in firsts]
-    before = dict(zip(places, [places[-1], *places[:-1]], strict=True)) if places else {}
-    spark = docs.sparkSession
-    starts = F.broadcast(spark.createDataFrame(
-        [(n, before[n], first[0], first[1]) for n, first in firsts],
-        f"__range int, __before int, __key {dict(docs.dtypes)[key]}, __hash bigint"))
-    is_first = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64("text") == F.col("__hash"))
-    copies = F.array(F.struct(F.col("__range").alias("place"), F.lit(False).alias("follows")))
-    both = F.concat(copies, F.array(F.struct(F.col("__before").alias("place"), F.lit(True).alias("follows"))))
-    dealt = ranged.join(starts, "__range").select(key, "text", "__rank", F.explode(F.when(is_first, both).otherwise(copies)).alias("__to"))
-    return (dealt.select(key, "text", "__rank", F.col("__to.place").alias("place"), F.col("__to.follows").alias("follows"))
-            .repartitionById(ranges, "place").sortWithinPartitions("follows", "__rank").select(key, "text", "follows"))
-
-
-def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
-    """How well fingerprints recognise an edited text and tell apart another one.
-
-    Each document's last quarter is replaced by the beginning of the next document.
-    The result has the fingerprints of both versions and their likeness, and the
-    likeness to the next document's fingerprint.
-    """
-    docs = load(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = in_order(docs, "doc_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = []
-            for key, text, follows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = sketch(text)
-                if held is not None:
-                    rows.append((*held, text, own))
-                held = None if follows else (key, text, own)
-            out = []
-            for key, text, own, following, other in rows:
-                cut = len(text) // 4
-                edited = text[:len(text) - cut] + following[:cut]
-                changed = sketch(edited)
-                out.append((key, len(text), hashlib.sha256(edited.encode()).hexdigest(), to_text(own), to_text(changed),
-                            containment(own, changed), containment(own, other)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True) if out else [[]] * 7, kinds, strict=True)], names)
-
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    return ordered.mapInArrow(compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                                       "edited_fingerprint string, near_edited double, near_next double")

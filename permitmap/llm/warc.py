@@ -9,6 +9,7 @@ byte range. Archives lie on any file system that pyarrow can open.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitmap.llm.texts import load, scratch_path, stored
@@ -49,12 +50,14 @@ def arrow_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record with its payload, or a revisit record without."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """A response record with its payload, or a revisit record without; ``date`` says when
+    it was written (UTC)."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+             f"WARC-Date: {date}",
              f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
              f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
     if refers_to is not None:
@@ -73,12 +76,17 @@ def parse(data: bytes) -> tuple:
     return number("WARC-Record-ID"), len(payload), hashlib.sha1(payload).hexdigest(), "response", None
 
 
+def payload_of(html: str = "html") -> Column:
+    """A page's payload: its UTF-8 bytes, none for null."""
+    return F.coalesce(F.encode(html, "UTF-8"), F.lit(b""))
+
+
 def revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     """``(page_id, digest, refers_to)`` for pages that repeat another one's payload.
 
     Of equal payloads of at least ``least`` bytes, the one with the largest id is kept.
     """
-    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+    payload = payload_of()
     narrow = stored(pages.where("page_id IS NOT NULL").select("page_id", F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
                     .where(F.col("size") >= least), "payloads")
     kept = narrow.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -90,10 +98,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)``; returns the index.
 
     A null ``html`` is an empty payload, a null ``url`` an empty one. Pages without an id
-    are written as responses. Archives that a failed task leaves behind are in no index.
+    are written as responses, pages that share an id each by their own payload. Archives
+    that a failed task leaves behind are in no index.
     """
-    repeats = revisits(pages).select("page_id", F.col("digest").alias("__digest"), "refers_to")
-    joined = pages.select("page_id", "url", "html").join(repeats, "page_id", "left")
+    joined = pages.select("page_id", "url", "html", F.sha1(payload_of()).alias("digest")).join(revisits(pages), ["page_id", "digest"], "left")
+    joined = joined.select("page_id", "url", "html", "digest", "refers_to")
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -101,17 +111,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         stream, name, offset = None, "", 0
         for batch in batches:
             rows = []
-            for page_id, url, html, expected, target in zip(*batch.columns, strict=True):
-                page_id, url, payload = page_id.as_py(), url.as_py(), (html.as_py() or "").encode()
-                digest = hashlib.sha1(payload).hexdigest()
-                target = target.as_py() if expected.as_py() == digest else None
+            for page_id, url, html, digest, target in ((x.as_py() for x in row) for row in zip(*batch.columns, strict=True)):
+                payload = (html or "").encode()
                 if stream is None or offset > ARCHIVE_BYTES:
                     if stream is not None:
                         stream.close()
                     name, offset = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                     stream = store.open_output_stream(f"{path}/{name}", compression=None)
                 packer = zlib.compressobj(4, wbits=31)
-                member = packer.compress(record(page_id, url, payload, digest, target)) + packer.flush()
+                member = packer.compress(record(page_id, url, payload, digest, target, date)) + packer.flush()
                 stream.write(member)
                 rows.append((page_id, url, name, offset, len(member), digest, "response" if target is None else "revisit", target))
                 offset += len(member)

@@ -23,6 +23,18 @@ def test_archives_return_every_page(spark, tmp_path):
     assert warc.write_archives(pages.limit(0), str(tmp_path)).count() == 0
 
 
+def test_pages_that_share_an_id_are_archived_one_by_one(spark, tmp_path):
+    html = {(1, "a" * 2000), (1, "b" * 2000), (1, None), (5, "a" * 2000)}
+    pages = spark.createDataFrame([(i, None, h) for i, h in html] + [(1, None, "b" * 2000)], "page_id long, url string, html string")
+    got = warc.read_records(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got if r.record_type == "revisit") == [(1, 2000, "revisit", 5)]
+    assert sorted((r.page_id, r.payload_bytes) for r in got) == [(1, 0), (1, 2000), (1, 2000), (1, 2000), (5, 2000)]
+    for refers_to in (None, 3):
+        head = warc.record(7, "http://example.org/", b"x", "d", refers_to, "2024-01-01T00:00:00Z").partition(b"\r\n\r\n")[0].decode()
+        names = [line.partition(":")[0] for line in head.split("\r\n")]
+        assert names[0] == "WARC/1.1" and {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= set(names)
+
+
 def test_neighbouring_records_are_read_together():
     assert list(warc.ranges([(0, 10), (10, 5), (10**6, 3)])) == [[(0, 10), (10, 5)], [(10**6, 3)]]
 
@@ -69,3 +81,11 @@ def test_graph_search_recall():
     assert np.mean([i in r for i, r in enumerate(rows)]) > 0.99
     best = np.argsort(-vectors[:200] @ vectors.T, 1)[:, :5]
     assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(best, rows, strict=True)]) > 0.9
+
+
+def test_one_crowded_cluster(spark):
+    random = np.random.default_rng(3)
+    vectors = np.ones(32) + 0.1 * random.standard_normal((12_000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = embeddings.near_vectors(rows).agg({"n_links": "min", "component_id": "max"}).first()
+    assert sorted(got) == [0, 11_999]
