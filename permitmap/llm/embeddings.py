@@ -22,7 +22,7 @@ MIN_COSINE = 0.9
 # A shard's vectors and graph must fit in a worker's memory.
 SHARD_ROWS = 200_000
 # Smaller tables are split further for more tasks, but not below this: every shard gets a copy of all vectors.
-LEAST_SHARD_ROWS = 8_000
+LEAST_SHARD_ROWS = 1_500
 # Beams that are still full of links at this width give way to a scan of the shard.
 WIDEST_BEAM = 256
 # Vectors that a scan compares with the whole shard at once.
