@@ -28,13 +28,14 @@ CROWDED = 32
 SLACK = 0.01
 
 
-def _cell(level: int, prefix: str, x: str = "x", y: str = "y") -> list:
+def cell_columns(level: int, prefix: str, x: str = "x", y: str = "y") -> list:
+    """The cell at ``level`` that holds each position."""
     return [F.expr(f"shiftright(CAST(floor({v} * {UNITS_PER_METRE}) AS BIGINT), {level}) AS {prefix}{a}") for v, a in ((x, "x"), (y, "y"))]
 
 
 def _boxes(points: DataFrame, level: int, above: int, prefix: str) -> DataFrame:
     """Occupied cells with the box around their points and the cell they lie in at level ``above``."""
-    cells = points.select("x", "y", *_cell(level, f"{prefix}c"), *_cell(above, f"{prefix}p"))
+    cells = points.select("x", "y", *cell_columns(level, f"{prefix}c"), *cell_columns(above, f"{prefix}p"))
     return cells.groupBy(*[f"{prefix}{k}" for k in ("cx", "cy", "px", "py")]).agg(
         F.min("x").alias(f"{prefix}x0"), F.max("x").alias(f"{prefix}x1"),
         F.min("y").alias(f"{prefix}y0"), F.max("y").alias(f"{prefix}y1"), F.count(F.lit(1)).alias(f"{prefix}n"))
@@ -75,9 +76,9 @@ def nearest(points: DataFrame, partners: DataFrame, point_id: str, partner_id: s
         pairs = pairs.selectExpr("qcx AS qpx", "qcy AS qpy", "wcx AS wpx", "wcy AS wpy")
         level, above = level - STEP, level
 
-    inside = partners.select(partner_id, F.col("x").alias("wx"), F.col("y").alias("wy"), *_cell(level, "wc"))
+    inside = partners.select(partner_id, F.col("x").alias("wx"), F.col("y").alias("wy"), *cell_columns(level, "wc"))
     reachable = skew_safe_join(pairs, inside, ["wcx", "wcy"]).select("qcx", "qcy", "reach", partner_id, "wx", "wy")
-    met = skew_safe_join(points.select("*", *_cell(level, "qc")), reachable, ["qcx", "qcy"])
+    met = skew_safe_join(points.select("*", *cell_columns(level, "qc")), reachable, ["qcx", "qcy"])
     met = met.withColumn("distance", F.expr("hypot(wx - x, wy - y)")).where("distance <= reach")
     closest = F.min("distance").over(Window.partitionBy(point_id))
     return (
