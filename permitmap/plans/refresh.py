@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from permitmap.functions import coords as C
 from permitmap.operators.ids import assign_row_ids
-from permitmap.plans.erp import erp_layers, erp_site_rows, legacy_losses
+from permitmap.plans.erp import erp_layers, erp_projects, labelled_sites, legacy_losses
 from permitmap.plans.inventory import build_well_inventory
-from permitmap.plans.stations import build_reg_station, distinct_station_rows
+from permitmap.plans.stations import applicants, build_reg_station
 from permitmap.plans.well_permits import build_diagnostics, build_well_permit, export_attributes, permit_projects
 from permitmap.sources.checkpoints import staged
 from permitmap.sources.snapshot import INDEX, LayerStore
@@ -70,17 +70,25 @@ def refresh_all_layers(spark: SparkSession, location: str, store_root: str | Non
 
 def build_legacy_routing_losses(src: Sources) -> DataFrame:
     """Rows of the ERP, station and well permit layers that the original routing
-    drops, with the reason and the raw ordinates they were routed on."""
-    erp = erp_site_rows(src)
+    drops, with the reason and the raw ordinates they were routed on.
+
+    Parties, compliance items and allocations only multiply the layers' rows, so sites and
+    stations are looked up without them."""
+    route = F.expr(C.route_sql("coalesce(format_label, 'DMS')", "long_no", "lat_no", C.ENVELOPES))
+    erp = labelled_sites(src).join(erp_projects(src).select("cur_id"), "cur_id", "left_semi").withColumn("route", route)
     dropped = F.when(F.col("route") == C.UTM, F.lit("utm_bound")).when(
         legacy_losses(erp, null_format_rule=True) & F.col("route").isNull(), F.lit("null_format"))
     sites = erp.select(
         F.lit("erp_site").alias("layer"), dropped.alias("reason"),
         F.col("site_id").alias("source_id"), F.col("long_no").alias("raw_longitude"),
         F.col("lat_no").alias("raw_latitude")).where("reason IS NOT NULL")
-    stations = distinct_station_rows(src).where(F.col("route") == C.UTM).select(
+    shown = (src["proj_stn"].select("cur_id", "stn_id").join(applicants(src).select("cur_id"), "cur_id", "left_semi")
+             .join(src["reg_proj"].select("cur_id"), "cur_id", "left_semi"))
+    original = F.expr(C.route_sql("format_label", "org_long_no", "org_lat_no", C.ENVELOPES))
+    stations = src.codebook().decode(src["stn"].select("stn_id", "org_long_no", "org_lat_no", "crdnt_cd"), labels={"crdnt_cd": "format_label"})
+    stations = stations.where(original == C.UTM).join(shown, "stn_id", "left_semi").select(
         F.lit("reg_station").alias("layer"), F.lit("utm_bound").alias("reason"),
-        F.col("station_id").cast("bigint").alias("source_id"), F.col("org_long_no").alias("raw_longitude"),
+        F.col("stn_id").alias("source_id"), F.col("org_long_no").alias("raw_longitude"),
         F.col("org_lat_no").alias("raw_latitude"))
     permits = permit_projects(src).where(F.col("route") == C.UTM).select(
         F.lit("well_permit").alias("layer"), F.lit("utm_bound").alias("reason"),
