@@ -34,6 +34,7 @@ from permitmap.operators.ids import assign_row_ids
 from permitmap.operators.relational import first_station_per_project as first_station
 from permitmap.operators.relational import skew_safe_join
 from permitmap.operators.spatial import locate, to_degrees
+from permitmap.sources.checkpoints import materialize
 from permitmap.sources.layers import WELL_PERMIT, conform
 from permitmap.sources.snapshot import replace_layers
 from permitmap.sources.tables import Sources, load_sources
@@ -271,8 +272,9 @@ def build_diagnostics(src: Sources) -> DataFrame:
 
     Row ids number the permits and their completion reports in order, so layers built
     from the table at different times agree on them while the sources are the same."""
-    rows = permit_rows(diagnostic_projects(src), src)
-    rows = assign_row_ids(rows, "row_id", order_by=["cur_id", "cmplnc_item_id"])
+    # Only what tells the rows apart is sorted; the wide projects join the numbered rows.
+    reports = assign_row_ids(permit_rows(permit_projects(src).select("cur_id", "stn_id"), src), "row_id", order_by=["cur_id", "cmplnc_item_id"])
+    rows = skew_safe_join(diagnostic_projects(src), reports, ["cur_id", "stn_id"], hot_side="right", counts_from=reports.select("cur_id", "stn_id"))
     attrs = [f.name for f in WELL_PERMIT.attributes]
     return rows.select("row_id", "cur_id", "shape_x", "shape_y", *attrs, *DIAGNOSTIC_COLUMNS)
 
@@ -411,7 +413,7 @@ def build_movement_relates(lines: DataFrame, diag: DataFrame) -> DataFrame:
 
 def movement_relates(spark: SparkSession, location: str) -> DataFrame:
     """One-to-one relates from each movement line to its old and new points."""
-    diag = build_diagnostics(load_sources(spark, location))
+    diag = materialize(build_diagnostics(load_sources(spark, location)))
     return build_movement_relates(build_movement_lines(build_movement_segments(diag)), diag)
 
 
@@ -437,7 +439,7 @@ def diagnostic_point_layers(spark: SparkSession, location: str, store_root: str
     """Publish the diagnostics as three point layers, at each permit's new, old and
     salvaged position; returns them with a ``layer`` column. A permit has the same
     ``row_id`` in each, and in the movement lines."""
-    diag = build_diagnostics(load_sources(spark, location)).drop("cur_id")
+    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
     names = {f"well_permit_{which}": which for which in ("new", "old", "salvage")}
     layers = replace_layers(spark, {name: geometry_layer(diag, which) for name, which in names.items()}, store_root)
     return reduce(DataFrame.unionByName, [
@@ -453,6 +455,6 @@ def diagnostic_attribute_export(spark: SparkSession, location: str, store_root:
 
 def movement_line_layer(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Publish the movement lines with every diagnostic attribute."""
-    diag = build_diagnostics(load_sources(spark, location)).drop("cur_id")
+    diag = materialize(build_diagnostics(load_sources(spark, location)).drop("cur_id"))
     lines = append_attributes(build_movement_lines(build_movement_segments(diag)).drop("vertex_count"), diag)
     return shown(replace_layers(spark, {"well_permit_movement": lines}, store_root)["well_permit_movement"], "row_id", "line")

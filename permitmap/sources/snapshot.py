@@ -108,7 +108,7 @@ class LayerStore:
         rows = self.read(layer, run)
         wanted = [F.lit(v).cast(rows.schema[key].dataType) for v in values]
         index = self.read(f"{layer}{INDEX}", run).where((F.col("name") == key) & F.col("value").isin(*[w.cast("string") for w in wanted]))
-        files = [f"{self.layer_path(run, layer)}/{r['file']}" for r in index.select("file").distinct().collect()]
+        files = [f"{self.layer_path(run, layer)}/{r['file']}" for r in index.select(F.explode("files").alias("file")).distinct().collect()]
         return (self.spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)).where(F.col(key).isin(*wanted))
 
     # ---------------------------------------------------------- retiring
@@ -175,7 +175,8 @@ class LayerStore:
             options = layout.bloom_options(keys) | (write_options or {}).get(name, {})
             df.write.mode("errorifexists").options(**options).parquet(self.layer_path(run, name))
             if keys:
-                layout.key_files(written(name), tuple(keys)).write.parquet(self.layer_path(run, name + INDEX))
+                layout.key_files(written(name), tuple(keys)).write.options(**layout.bloom_options(["value"])).parquet(
+                    self.layer_path(run, name + INDEX))
 
         # Independent layers are written as concurrent Spark jobs sharing the
         # executors; layers derived from written ones follow. Every write must
