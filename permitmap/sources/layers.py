@@ -157,6 +157,7 @@ LOOKUP_KEYS: dict[str, tuple[str, ...]] = {
     "reg_station": ("fluwid", "station_id", "project_number"),
     "well_inventory": ("wi_id", "state_id"),
     "well_permit": ("permit_number", "fluwid"),
+    "state_well_records": ("well_id",),
     **{f"well_permit_{part}": DIAGNOSTIC_KEYS for part in ("new", "old", "salvage", "export", "movement")},
 }
 
