@@ -123,7 +123,7 @@ def key_sorted_layout(spark: SparkSession, location: str, store_root: str | None
     reports = []
     for layer in ("well_inventory", "well_permit", "well_permit_export"):
         index = store.read(f"{layer}{INDEX}", run)
-        files = index.withColumn("n", F.size("files"))
+        files = index.groupBy("name", "value").agg(F.count("file").alias("n"))
         reports.append(files.groupBy("name").agg(
             F.count(F.lit(1)).alias("distinct_values"), F.lit(len(store.read(layer, run).inputFiles())).alias("files"),
             F.avg("n").alias("files_per_value"), F.max("n").alias("most_files"),

@@ -68,12 +68,11 @@ def cluster_by_grid(df: DataFrame, cx: str = "cell_x", cy: str = "cell_y", parti
 
 
 def key_files(layer: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``(name, value, files)``: for every value of the lookup columns ``keys``, the files
-    of a written layer that hold it. Sorted, so that a reader skips most of the index."""
-    values = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("value")) for k in keys]))
-    found = layer.select(values.alias("key"), F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"))
-    held = found.select("key.*", "file").where("value IS NOT NULL").groupBy("name", "value").agg(F.collect_set("file").alias("files"))
-    return held.sortWithinPartitions("name", "value")
+    """``(name, value, file)``: the files of a written layer that hold each value of the
+    lookup columns ``keys``. Sorted, so that a reader skips most of the index."""
+    pairs = ", ".join(f"'{k}', CAST(`{k}` AS STRING)" for k in keys)
+    found = layer.selectExpr(f"stack({len(keys)}, {pairs}) AS (name, value)", "element_at(split(input_file_name(), '/'), -1) AS file")
+    return found.where("value IS NOT NULL").distinct().sortWithinPartitions("name", "value")
 
 
 def bloom_options(columns: list[str]) -> dict[str, str]:

@@ -108,7 +108,7 @@ class LayerStore:
         rows = self.read(layer, run)
         wanted = [F.lit(v).cast(rows.schema[key].dataType) for v in values]
         index = self.read(f"{layer}{INDEX}", run).where((F.col("name") == key) & F.col("value").isin(*[w.cast("string") for w in wanted]))
-        files = [f"{self.layer_path(run, layer)}/{r['file']}" for r in index.select(F.explode("files").alias("file")).distinct().collect()]
+        files = [f"{self.layer_path(run, layer)}/{r['file']}" for r in index.select("file").distinct().collect()]
         return (self.spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)).where(F.col(key).isin(*wanted))
 
     # ---------------------------------------------------------- retiring
@@ -174,20 +174,27 @@ class LayerStore:
                 df = layout.sort_within_files(df, keys[:1])
             options = layout.bloom_options(keys) | (write_options or {}).get(name, {})
             df.write.mode("errorifexists").options(**options).parquet(self.layer_path(run, name))
+
+        def index(name: str) -> None:
+            layer = written(name)
+            keys = tuple(k for k in LOOKUP_KEYS.get(name, ()) if k in layer.columns)
             if keys:
-                layout.key_files(written(name), tuple(keys)).write.options(**layout.bloom_options(["value"])).parquet(
-                    self.layer_path(run, name + INDEX))
+                layout.key_files(layer, keys).write.options(**layout.bloom_options(["value"])).parquet(self.layer_path(run, name + INDEX))
 
         # Independent layers are written as concurrent Spark jobs sharing the
-        # executors; layers derived from written ones follow. Every write must
-        # finish before the first error is re-raised, so no job outlives the call.
+        # executors; layers derived from written ones follow, beside the indexes. Every
+        # write must finish before the first error is re-raised, so no job outlives the call.
         plain = [(n, v) for n, v in layers.items() if not callable(v)]
         derived = [(n, v) for n, v in layers.items() if callable(v)]
-        for group in (plain, derived):
+        for group in (
+            [(write, *layer) for layer in plain],
+            [(index, n) for n, _ in plain] + [(write, *layer) for layer in derived],
+            [(index, n) for n, _ in derived],
+        ):
             if not group:
                 continue
             with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(group)))) as pool:
-                futures = [pool.submit(write, n, v) for n, v in group]
+                futures = [pool.submit(*step) for step in group]
                 errors = [f.exception() for f in futures]
             first = next((e for e in errors if e is not None), None)
             if first is not None:
