@@ -85,7 +85,8 @@ def sentinel_dates_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def build_width_violations(src: Sources) -> DataFrame:
-    """Every (layer row, text column) whose value is wider than the layer declares.
+    """Every (layer row, column) whose value is wider than the layer declares, or does not
+    fit the declared type.
 
     The layers are built as a refresh builds them, but without the checks that fail
     it. Rows are named by project number, station, inventory or permit number. The ERP
@@ -106,7 +107,7 @@ def build_width_violations(src: Sources) -> DataFrame:
 
 
 def width_violations(spark: SparkSession, location: str) -> DataFrame:
-    """Published layer values wider than their declared text width, per row and column."""
+    """Values that do not fit the declared width or type of their layer, per row and column."""
     return build_width_violations(load_sources(spark, location))
 
 

@@ -174,30 +174,35 @@ def _checked_sql(f: Field, layer: str) -> str:
 def conform(df: DataFrame, spec: LayerSpec, check_widths: bool = True,
             extra: tuple[str, ...] = ()) -> DataFrame:
     """Select ``spec``'s columns in order, cast to the declared types, and fail the
-    job on any text wider than its declared width. ``extra`` columns are kept
+    job on any text wider than its declared width. Without ``check_widths`` the values stay
+    as they are, for :func:`width_violations` to judge. ``extra`` columns are kept
     unchecked in front (for keys such as ``cur_id``)."""
     cols = [f"`{c}`" for c in extra]
     for f in spec.fields:
-        expr = _checked_sql(f, spec.name) if check_widths else f"CAST(`{f.name}` AS {f.type.upper()})"
+        expr = _checked_sql(f, spec.name) if check_widths else f"`{f.name}`"
         cols.append(f"{expr} AS `{f.name}`")
     return df.selectExpr(*cols)
 
 
 def width_violations(df: DataFrame, spec: LayerSpec, key: str) -> DataFrame:
-    """One row per (row, text column) whose value is wider than declared:
-    ``layer, row_key, column_name, width, length, value``. ``key`` is the column by which
-    staff can find the row, as text."""
-    checks = [f for f in spec.attributes if f.width is not None]
+    """One row per (row, column) whose value the layer cannot hold as it is:
+    ``layer, row_key, column_name, width, length, value``.
+
+    That is text wider than declared, or (``width`` is NULL) a value that the declared type
+    changes, such as an id with more digits than a double keeps. ``key`` is the column by
+    which staff can find the row, as text."""
+    types = dict(df.dtypes)
+    checks = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.width).cast("int").alias("width"), F.col(f.name).cast("string").alias("value"),
+                 F.expr(f"length(CAST(`{f.name}` AS STRING)) > {f.width}" if f.width is not None else
+                        f"NOT (try_cast(try_cast(`{f.name}` AS {f.type}) AS {types[f.name]}) <=> `{f.name}`)").alias("misfit"))
+        for f in spec.attributes if f.width is not None or types[f.name] != f.type
+    ]
     if not checks:
         return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.width).alias("width"),
-                 F.col(f.name).cast("string").alias("value"))
-        for f in checks
-    ])).alias("v")
     return (
-        df.select(F.col(key).cast("string").alias("row_key"), stacked)
-        .where(F.length("v.value") > F.col("v.width"))
+        df.select(F.col(key).cast("string").alias("row_key"), F.explode(F.array(*checks)).alias("v"))
+        .where("v.misfit")
         .select(F.lit(spec.name).alias("layer"), "row_key", "v.column_name", "v.width",
                 F.length("v.value").cast("int").alias("length"), "v.value")
     )

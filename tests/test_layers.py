@@ -94,6 +94,16 @@ def test_width_report_lists_one_violation_planted_per_layer(src):
     assert {("erp_site", "permit_type"), ("reg_station", "permit_type"), ("well_inventory", "well_name")} <= found
 
 
+def test_values_that_the_declared_type_changes_are_reported(spark):
+    spec = L.LayerSpec("wells", (L.Field("name", "string", 3), L.Field("depth", "double"), L.Field("code", "bigint"), L.Field("share", "bigint")))
+    rows = [("a", 2**53, "12", 1.0), ("b", 2**53 + 1, "x", 1.5), ("c", None, None, None), ("long", 1, " 7 ", float("nan"))]
+    df = spark.createDataFrame(rows, "name string, depth bigint, code string, share double")
+    found = {(r.row_key, r.column_name): (r.width, r.value) for r in L.width_violations(df, spec, "name").collect()}
+    assert found == {
+        ("b", "depth"): (None, "9007199254740993"), ("b", "code"): (None, "x"), ("b", "share"): (None, "1.5"),
+        ("long", "name"): (3, "long"), ("long", "code"): (None, " 7 "), ("long", "share"): (None, "NaN")}
+
+
 def test_well_permit_degrees_round_trip(src):
     projects = well_permits.permit_projects(src).where("route IN ('DD', 'DMS')").collect()
     for r in projects:
