@@ -205,9 +205,9 @@ def with_salvage(rows: DataFrame, legacy: bool = False) -> DataFrame:
     )
 
 
-def diagnostic_projects(src: Sources) -> DataFrame:
+def diagnostic_projects(projects: DataFrame) -> DataFrame:
     """Per-project diagnostics (no completion-report fan-out)."""
-    return with_salvage(with_movement(with_position_statuses(with_old_position(permit_projects(src)))))
+    return with_salvage(with_movement(with_position_statuses(with_old_position(projects))))
 
 
 def completion_reports(src: Sources) -> DataFrame:
@@ -273,8 +273,9 @@ def build_diagnostics(src: Sources) -> DataFrame:
     Row ids number the permits and their completion reports in order, so layers built
     from the table at different times agree on them while the sources are the same."""
     # Only what tells the rows apart is sorted; the wide projects join the numbered rows.
-    reports = assign_row_ids(permit_rows(permit_projects(src).select("cur_id", "stn_id"), src), "row_id", order_by=["cur_id", "cmplnc_item_id"])
-    rows = skew_safe_join(diagnostic_projects(src), reports, ["cur_id", "stn_id"], hot_side="right", counts_from=reports.select("cur_id", "stn_id"))
+    projects = permit_projects(src)
+    reports = assign_row_ids(permit_rows(projects.select("cur_id", "stn_id"), src), "row_id", order_by=["cur_id", "cmplnc_item_id"])
+    rows = skew_safe_join(diagnostic_projects(projects), reports, ["cur_id", "stn_id"], hot_side="right", counts_from=reports.select("cur_id", "stn_id"))
     attrs = [f.name for f in WELL_PERMIT.attributes]
     return rows.select("row_id", "cur_id", "shape_x", "shape_y", *attrs, *DIAGNOSTIC_COLUMNS)
 
