@@ -2,7 +2,7 @@
 
 import pytest
 
-from permitmap.plans import well_permits
+from permitmap.plans import erp, well_permits
 from permitmap.streaming import jobs as streams
 
 # The master's address is made up for the tests; tasks still run in the tests' session.
@@ -11,6 +11,7 @@ CLUSTER = "spark://hub:7077"
 JOBS = [
     streams.allocation_average_stream,
     well_permits.diagnostic_attribute_export,
+    erp.erp_site_refresh,
 ]
 
 
