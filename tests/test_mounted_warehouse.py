@@ -12,6 +12,7 @@ JOBS = [
     streams.allocation_average_stream,
     well_permits.diagnostic_attribute_export,
     erp.erp_site_refresh,
+    erp.erp_subset_layers,
 ]
 
 
