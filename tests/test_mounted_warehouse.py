@@ -13,6 +13,7 @@ JOBS = [
     well_permits.diagnostic_attribute_export,
     erp.erp_site_refresh,
     erp.erp_subset_layers,
+    well_permits.diagnostic_point_layers,
 ]
 
 
