@@ -2,7 +2,7 @@
 
 import pytest
 
-from permitmap.plans import erp, land, well_permits
+from permitmap.plans import erp, land, refresh, well_permits
 from permitmap.streaming import jobs as streams
 
 # The master's address is made up for the tests; tasks still run in the tests' session.
@@ -15,6 +15,7 @@ JOBS = [
     erp.erp_subset_layers,
     well_permits.diagnostic_point_layers,
     land.field_map_copy,
+    refresh.key_sorted_layout,
 ]
 
 
