@@ -17,6 +17,7 @@ JOBS = [
     land.field_map_copy,
     refresh.key_sorted_layout,
     coordinates.grid_cell_keys,
+    land.land_project_migration,
 ]
 
 
