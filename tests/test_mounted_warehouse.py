@@ -2,7 +2,7 @@
 
 import pytest
 
-from permitmap.plans import coordinates, erp, land, refresh, well_permits
+from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, well_permits
 from permitmap.streaming import jobs as streams
 
 # The master's address is made up for the tests; tasks still run in the tests' session.
@@ -18,6 +18,7 @@ JOBS = [
     refresh.key_sorted_layout,
     coordinates.grid_cell_keys,
     land.land_project_migration,
+    lineage_catalog.lineage_catalog_repair,
 ]
 
 
