@@ -19,6 +19,7 @@ JOBS = [
     coordinates.grid_cell_keys,
     land.land_project_migration,
     lineage_catalog.lineage_catalog_repair,
+    refresh.refresh_all_layers,
 ]
 
 

@@ -110,6 +110,7 @@ def test_a_refresh_reads_shared_tables_once(spark, sf001, tmp_path, monkeypatch)
 
     extracts = str(tmp_path / "extracts")
     shutil.copytree(sf001, extracts)
+    os.chmod(extracts, 0o755)  # the copy of a read-only folder is read-only too
     build = refresh.publish_all_layers
 
     def replaced_meanwhile(src, store):
