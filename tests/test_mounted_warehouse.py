@@ -20,6 +20,7 @@ JOBS = [
     land.land_project_migration,
     lineage_catalog.lineage_catalog_repair,
     refresh.refresh_all_layers,
+    well_permits.movement_line_layer,
 ]
 
 
