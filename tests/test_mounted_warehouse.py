@@ -2,7 +2,7 @@
 
 import pytest
 
-from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, stations, well_permits
+from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, stations, well_permits, well_records
 from permitmap.streaming import jobs as streams
 
 # The master's address is made up for the tests; tasks still run in the tests' session.
@@ -22,6 +22,7 @@ JOBS = [
     refresh.refresh_all_layers,
     well_permits.movement_line_layer,
     stations.regulated_station_refresh,
+    well_records.state_well_records,
 ]
 
 
