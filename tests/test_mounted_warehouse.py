@@ -2,7 +2,8 @@
 
 import pytest
 
-from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, stations, well_permits, well_records
+from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, station_fixes, stations, well_permits, well_records
+from permitmap.sources.snapshot import LayerStore
 from permitmap.streaming import jobs as streams
 
 # The master's address is made up for the tests; tasks still run in the tests' session.
@@ -33,3 +34,9 @@ def test_jobs_publish_in_a_mounted_warehouse(spark, data_root, monkeypatch, job)
     store = spark.conf.get("spark.sql.warehouse.dir") + "/permitmap_layers/"
     assert result.count() > 0
     assert any(f.replace("file:///", "file:/").startswith(store) for f in result.inputFiles())
+
+
+def test_corrected_stations_are_published_in_a_mounted_warehouse(spark, data_root, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", CLUSTER)
+    assert station_fixes.station_format_salvage(spark, f"{data_root}/sf0.001").count() > 0
+    assert LayerStore(spark).read("stn").count() == spark.read.parquet(f"{data_root}/sf0.001/stn.parquet").count()
