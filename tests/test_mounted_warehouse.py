@@ -24,6 +24,7 @@ JOBS = [
     well_permits.movement_line_layer,
     stations.regulated_station_refresh,
     well_records.state_well_records,
+    streams.station_validation_stream,
 ]
 
 
