@@ -25,6 +25,7 @@ JOBS = [
     stations.regulated_station_refresh,
     well_records.state_well_records,
     streams.station_validation_stream,
+    streams.unlocated_quarantine_stream,
 ]
 
 
