@@ -26,6 +26,7 @@ JOBS = [
     well_records.state_well_records,
     streams.station_validation_stream,
     streams.unlocated_quarantine_stream,
+    stations.unlocated_station_report,
 ]
 
 
