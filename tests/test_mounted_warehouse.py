@@ -2,7 +2,7 @@
 
 import pytest
 
-from permitmap.plans import coordinates, erp, land, lineage_catalog, refresh, station_fixes, stations, well_permits, well_records
+from permitmap.plans import coordinates, erp, inventory, land, lineage_catalog, refresh, station_fixes, stations, well_permits, well_records
 from permitmap.sources.snapshot import LayerStore
 from permitmap.streaming import jobs as streams
 
@@ -27,6 +27,7 @@ JOBS = [
     streams.station_validation_stream,
     streams.unlocated_quarantine_stream,
     stations.unlocated_station_report,
+    inventory.well_inventory_refresh,
 ]
 
 
