@@ -28,6 +28,7 @@ JOBS = [
     streams.unlocated_quarantine_stream,
     stations.unlocated_station_report,
     inventory.well_inventory_refresh,
+    well_permits.well_permit_refresh,
 ]
 
 
